@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from requeue.functions.timetext import local_iso_text
 from requeue.operators import dead_letters as dl
 from requeue.operators import events, quality, reconcile, retry, sketches, triggers
-from requeue.plans import cycle
+from requeue.plans import cycle, invariants
 from requeue.plans.runner import CycleStore, run_cycle, run_cycles, run_id_for
 from requeue.schemas import QUEUE_COLUMNS
 from requeue.settings import DEFAULT_RUN_CLOCK, DEFAULT_SETTINGS, CycleSettings
@@ -623,3 +623,24 @@ def drained_cycles(
     t = TableSet(spark, tables_dir)
     results = run_cycles(spark, t.requests(), t.profiles(), store, first_clock, None, settings, until_quiet=True)
     return _cycles_frame(spark, results)
+
+
+def invariant_checks(
+    spark: SparkSession,
+    tables_dir: str,
+    now: datetime = DEFAULT_RUN_CLOCK,
+    settings: CycleSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Run one durable cycle and check its six laws against its inputs."""
+    store, result = run_one_cycle(spark, tables_dir, now, settings)
+    t = TableSet(spark, tables_dir)
+    return invariants.cycle_invariants(
+        spark,
+        before=t.requests(),
+        resolved=reconcile.resolve(t.requests(), t.profiles(), now, settings),
+        after=store.snapshots.read(result.snapshot),
+        dead_letters_before=t.dead_letters(),
+        dead_letters_after=store.dead_letters.read(),
+        messages=store.outbox.read_run(result.run_id),
+        settings=settings,
+    )

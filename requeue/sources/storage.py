@@ -6,6 +6,7 @@ lists and marks folders on a local disk, HDFS or an object store.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -77,6 +78,11 @@ def shared_work_dir(spark: SparkSession) -> str:
     checkpoint = sc.getCheckpointDir()
     if not checkpoint:
         checkpoint = sc.getConf().get("spark.checkpoint.dir", None)
+    if not checkpoint and sc.master.startswith("local"):
+        # A local session runs on one machine, so a private folder is shared
+        # by all of its executor threads.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="requeue-"))
+        checkpoint = sc.getCheckpointDir()
     if not checkpoint:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
