@@ -65,12 +65,12 @@ def force_create_events(
 
 def plain_requests(resolved: DataFrame, settings: CycleSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Retryable rows that do not force creation."""
-    return resolved.where(is_retryable(settings) & F.coalesce(~F.col("force_create"), F.lit(False)))
+    return resolved.where(is_retryable(settings) & (F.col("force_create") == F.lit(False)))
 
 
 def forced_requests(resolved: DataFrame, settings: CycleSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Retryable rows that force creation."""
-    return resolved.where(is_retryable(settings) & F.coalesce(F.col("force_create"), F.lit(False)))
+    return resolved.where(is_retryable(settings) & (F.col("force_create") == F.lit(True)))
 
 
 def _payload(now: datetime, settings: CycleSettings) -> Column:

@@ -28,24 +28,29 @@ def _true(cond: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
+# The predicates below are three-valued (NULL when a compared column is NULL),
+# which ``where`` and ``when`` treat as false. Kept that way, Catalyst can push
+# the retry-count test into the Parquet scan; negate them only through ``_true``.
+
+
 def is_pending(settings: CycleSettings = DEFAULT_SETTINGS) -> Column:
     """Status exactly the pending label: no trimming, case matters."""
-    return _true(F.col("profile_status") == F.lit(settings.pending_status))
+    return F.col("profile_status") == F.lit(settings.pending_status)
 
 
 def is_due(settings: CycleSettings = DEFAULT_SETTINGS) -> Column:
     """Pending with a retry count at or below the limit."""
-    return is_pending(settings) & _true(F.col("retry_count") <= F.lit(settings.max_retries))
+    return is_pending(settings) & (F.col("retry_count") <= F.lit(settings.max_retries))
 
 
 def is_retryable(settings: CycleSettings = DEFAULT_SETTINGS) -> Column:
     """Pending with a retry count below the limit: this cycle publishes it."""
-    return is_pending(settings) & _true(F.col("retry_count") < F.lit(settings.max_retries))
+    return is_pending(settings) & (F.col("retry_count") < F.lit(settings.max_retries))
 
 
 def is_exhausted(settings: CycleSettings = DEFAULT_SETTINGS) -> Column:
     """Pending with a retry count exactly at the limit: dead-lettered, not published."""
-    return is_pending(settings) & _true(F.col("retry_count") == F.lit(settings.max_retries))
+    return is_pending(settings) & (F.col("retry_count") == F.lit(settings.max_retries))
 
 
 def mode_of(force_create: Column) -> Column:
@@ -121,7 +126,7 @@ def stuck_requests(resolved: DataFrame, settings: CycleSettings = DEFAULT_SETTIN
         .when(F.col("retry_count").isNull(), F.lit("null_retry"))
         .when(F.col("retry_count") > F.lit(settings.max_retries), F.lit("over_limit"))
     )
-    return resolved.where(not_success & ~is_due(settings)).select(
+    return resolved.where(not_success & ~_true(is_due(settings))).select(
         "iden_no", "event_id", "profile_status", "retry_count", reason.alias("reason")
     )
 

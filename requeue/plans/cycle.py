@@ -105,7 +105,7 @@ def request_transitions(
         .otherwise(F.lit("untouched"))
     )
     columns = ["iden_no", "event_id", "status_before", "retry_before", "status_after", "retry_after"]
-    settled = after.where(~F.coalesce(route == F.lit(EXHAUSTED), F.lit(False))).select(
+    settled = after.where(route.isNull() | (route != F.lit(EXHAUSTED))).select(
         *columns, outcome.alias("outcome")
     )
     exhausted = after.where(route == F.lit(EXHAUSTED)).select(*columns)

@@ -2,8 +2,10 @@
 
 Order of effects for one run id:
 
-1. The resolved frame is computed once and kept in memory (recomputing it
-   from immutable inputs after an executor loss gives the same rows).
+1. The resolved frame is a plan, not a stored table: each output below reads
+   only the columns and rows it needs from the immutable inputs, and every
+   evaluation (including a retried task after an executor loss) gives the
+   same rows, because the inputs and the run clock are fixed.
 2. The messages go to the outbox under the run id (skipped when the run's
    outbox is already committed).
 3. When there are exhausted rows, the dead-letter table is created if missing,
@@ -23,11 +25,11 @@ Broker delivery stays at-least-once.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from requeue.operators.events import event_messages
@@ -125,47 +127,57 @@ def run_cycle(
     if committed is not None:
         return CycleResult(run_id, committed, store.report(run_id) or {}, skipped=True)
 
-    frame = cycle_frame(requests, profiles, now, settings).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    frame = cycle_frame(requests, profiles, now, settings)
+    # The report's counts are observed on every frame row while the
+    # outbox is written, so they cost no extra pass over the queue.
+    seen = Observation(f"cycle-{run_id}-{uuid.uuid4().hex[:8]}")
+    observed = frame.observe(seen, *cycle_counts(frame, settings))
+    messages_path, written = store.outbox.write(event_messages(observed, now, settings), run_id)
+    if written:
+        counts = dict(seen.get)
+    else:
         counts = frame.agg(*cycle_counts(frame, settings)).first().asDict()
 
-        messages_path, _ = store.outbox.write(event_messages(frame, now, settings), run_id)
-
-        run_dir = store.run_dir(run_id)
-        table = store.dead_letters
-        new_rows = 0
-        if counts["exhausted"] > 0:
-            table.ensure()
-            stage_base = f"{run_dir}/dead_letters"
-            stage_path = committed_attempt(spark, stage_base)
-            fresh = stage_path is None
-            if fresh:
-                batch = dead_letter_batch(frame, table.read(), now, settings)
-                stage_path, _ = write_once(spark, batch, stage_base)
-            staged = spark.read.schema(DEAD_LETTER_SCHEMA).parquet(stage_path)
+    run_dir = store.run_dir(run_id)
+    table = store.dead_letters
+    new_rows = 0
+    if counts["exhausted"] > 0:
+        # Without a table every exhausted row is new, so the table only
+        # needs creating when the batch has rows.
+        stage_base = f"{run_dir}/dead_letters"
+        stage_path = committed_attempt(spark, stage_base)
+        fresh = stage_path is None
+        if fresh:
+            staged_count = Observation(f"dead-letters-{run_id}-{uuid.uuid4().hex[:8]}")
+            batch = dead_letter_batch(frame, table.read_or_empty(), now, settings)
+            stage_path, _ = write_once(
+                spark, batch.observe(staged_count, F.count(F.lit(1)).alias("n")), stage_base
+            )
+            new_rows = int(staged_count.get["n"])
+        staged = spark.read.schema(DEAD_LETTER_SCHEMA).parquet(stage_path)
+        if not fresh:
             new_rows = staged.count()
-            marker = f"{run_dir}/DEAD_LETTERS_APPENDED"
-            if new_rows and not exists(spark, marker):
-                _append_staged(table, staged, fresh)
-                touch(spark, marker, str(new_rows))
-
-        report = {
-            "run_id": run_id,
-            "clock": now.astimezone(timezone.utc).isoformat(),
-            "resolved": counts["resolved"],
-            "due": counts["due"],
-            "published": counts["published"],
-            "publish_failed": 0,
-            "rejected": counts["rejected"],
-            "exhausted": counts["exhausted"],
-            "dead_lettered": new_rows,
-            "already_recorded": counts["exhausted"] - new_rows,
-            "run_seq": len(snapshots.committed()) + 1,
-        }
-        touch(spark, f"{run_dir}/report.json", json.dumps(report))
-        snapshot = snapshots.commit(new_queue(frame, now, settings), run_id)
-    finally:
-        frame.unpersist()
+        marker = f"{run_dir}/DEAD_LETTERS_APPENDED"
+        if new_rows and not exists(spark, marker):
+            table.ensure()
+            _append_staged(table, staged, fresh)
+            touch(spark, marker, str(new_rows))
+
+    report = {
+        "run_id": run_id,
+        "clock": now.astimezone(timezone.utc).isoformat(),
+        "resolved": int(counts["resolved"]),
+        "due": int(counts["due"]),
+        "published": int(counts["published"]),
+        "publish_failed": 0,
+        "rejected": int(counts["rejected"]),
+        "exhausted": int(counts["exhausted"]),
+        "dead_lettered": new_rows,
+        "already_recorded": int(counts["exhausted"]) - new_rows,
+        "run_seq": len(snapshots.committed()) + 1,
+    }
+    touch(spark, f"{run_dir}/report.json", json.dumps(report))
+    snapshot = snapshots.commit(new_queue(frame, now, settings), run_id)
     return CycleResult(run_id, snapshot, report, messages_path=messages_path)
 
 
