@@ -36,10 +36,49 @@ def profile_identifiers(profiles: DataFrame) -> DataFrame:
     )
 
 
-def flag_resolving(requests: DataFrame, profiles: DataFrame) -> DataFrame:
+_SALT = "_salt"
+
+
+def salted_identifier_join(
+    left: DataFrame,
+    right: DataFrame,
+    right_key: str,
+    how: str,
+    settings: CycleSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Join ``left.iden_no == right[right_key]``, spreading hot identifiers.
+
+    Rows of ``left`` whose identifier is listed in ``settings.hot_identifiers``
+    get a salt from a hash of their own content, so one identifier's rows land
+    in up to ``salt_buckets`` partitions; the matching ``right`` rows (a handful
+    per hot identifier) are repeated once per salt value. Other identifiers
+    keep salt 0. The result is the plain equi-join's result.
+    """
+    hot = list(settings.hot_identifiers)
+    if not hot:
+        return left.join(right, left["iden_no"] == right[right_key], how)
+    n = settings.salt_buckets
+    salt = F.when(
+        F.col("iden_no").isin(*hot),
+        F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(n)),
+    ).otherwise(F.lit(0))
+    salted_left = left.withColumn(_SALT, salt.cast("int"))
+    replicas = F.when(F.col(right_key).isin(*hot), F.sequence(F.lit(0), F.lit(n - 1))).otherwise(
+        F.array(F.lit(0))
+    )
+    salted_right = right.withColumn("_r_salt", F.explode(replicas))
+    cond = (salted_left["iden_no"] == salted_right[right_key]) & (
+        salted_left[_SALT] == salted_right["_r_salt"]
+    )
+    return salted_left.join(salted_right, cond, how).drop(_SALT, "_r_salt")
+
+
+def flag_resolving(
+    requests: DataFrame, profiles: DataFrame, settings: CycleSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The queue with a boolean ``resolves`` column; rows are never added or lost."""
     ids = profile_identifiers(profiles)
-    joined = requests.join(ids, requests["iden_no"] == ids[_PROFILE_KEY], "left")
+    joined = salted_identifier_join(requests, ids, _PROFILE_KEY, "left", settings)
     resolves = F.col(_PROFILE_KEY).isNotNull() & F.col("event_id").isNotNull()
     return joined.withColumn(RESOLVES, resolves).drop(_PROFILE_KEY)
 
@@ -72,11 +111,13 @@ def resolve(
     Already successful rows and rows at the retry limit resolve as well; a
     NULL event_id never resolves. Nothing is inserted or deleted.
     """
-    resolved = apply_resolution(flag_resolving(requests, profiles), now, settings)
+    resolved = apply_resolution(flag_resolving(requests, profiles, settings), now, settings)
     return resolved.select(*QUEUE_COLUMNS)
 
 
-def match_profiles(requests: DataFrame, profiles: DataFrame) -> DataFrame:
+def match_profiles(
+    requests: DataFrame, profiles: DataFrame, settings: CycleSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Every (request, profile row) pair with exactly equal identifiers.
 
     Yields the request's key, status and ``updated_at``; ``iden_type`` is not
@@ -85,7 +126,8 @@ def match_profiles(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     prof = profiles.where(F.col("iden_no").isNotNull()).select(
         F.col("iden_no").alias(_PROFILE_KEY)
     )
-    return requests.join(prof, requests["iden_no"] == prof[_PROFILE_KEY], "inner").select(
+    req = requests.select("iden_no", "event_id", "profile_status", "updated_at")
+    return salted_identifier_join(req, prof, _PROFILE_KEY, "inner", settings).select(
         "iden_no", "event_id", "profile_status", "updated_at"
     )
 

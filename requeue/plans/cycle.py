@@ -51,7 +51,7 @@ def cycle_frame(
     settings: CycleSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """The queue after resolution, with ``resolves`` and ``route``."""
-    resolved = apply_resolution(flag_resolving(requests, profiles), now, settings)
+    resolved = apply_resolution(flag_resolving(requests, profiles, settings), now, settings)
     route = F.when(is_exhausted(settings), F.lit(EXHAUSTED)).when(
         is_retryable(settings), mode_of(F.col("force_create"))
     )

@@ -31,6 +31,11 @@ class CycleSettings:
     create_event_name: str = "profile.create"
     force_create_event_name: str = "profile.force_create"
     trigger_event_name: str = "COMPAREGRADE"
+    # Identifiers known to hold a large share of the queue (placeholders used
+    # upstream for unknown people). Joins on iden_no spread their rows over
+    # ``salt_buckets`` tasks; results do not depend on this list.
+    hot_identifiers: tuple[str, ...] = ("0000000000000",)
+    salt_buckets: int = 64
 
 
 DEFAULT_SETTINGS = CycleSettings()

@@ -20,7 +20,7 @@ from requeue.streaming.triggered import TriggeredCycles, trigger_run_id
 
 
 def _rows(df):
-    return sorted(map(lambda r: tuple("" if v is None else v for v in r), df.collect()))
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def _unfinished_write(spark, df, path):
