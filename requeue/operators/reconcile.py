@@ -100,17 +100,30 @@ def apply_resolution(
     )
 
 
+class MergeConflictError(RuntimeError):
+    """Resolution would match a request key from several source rows."""
+
+
 def resolve(
     requests: DataFrame,
     profiles: DataFrame,
     now: datetime,
     settings: CycleSettings = DEFAULT_SETTINGS,
+    strict: bool = False,
 ) -> DataFrame:
     """The queue after resolution, with its own columns only.
 
     Already successful rows and rows at the retry limit resolve as well; a
-    NULL event_id never resolves. Nothing is inserted or deleted.
+    NULL event_id never resolves. Nothing is inserted or deleted. Several
+    profiles for one identifier, or repeated request keys, resolve by
+    existence. With ``strict`` the call first counts such conflicts (see
+    :func:`merge_conflicts`) and raises :class:`MergeConflictError` if any
+    exist, as a standard MERGE would.
     """
+    if strict:
+        n = merge_conflicts(requests, profiles).count()
+        if n:
+            raise MergeConflictError(f"{n} request keys are matched by more than one source row")
     resolved = apply_resolution(flag_resolving(requests, profiles, settings), now, settings)
     return resolved.select(*QUEUE_COLUMNS)
 

@@ -29,6 +29,8 @@ from requeue.sources.snapshots import QueueSnapshots
 from requeue.sources.storage import new_work_dir
 from requeue.sources.tables import TableSet
 
+MergeConflictError = reconcile.MergeConflictError
+
 
 def _resolved(spark: SparkSession, tables_dir: str, now: datetime, settings: CycleSettings) -> DataFrame:
     t = TableSet(spark, tables_dir)
@@ -85,10 +87,6 @@ def resolved_requests(
     return store.read(snap)
 
 
-class MergeConflictError(RuntimeError):
-    """Resolution would match a request key from several source rows."""
-
-
 def strictly_resolved_requests(
     spark: SparkSession,
     tables_dir: str,
@@ -98,10 +96,9 @@ def strictly_resolved_requests(
     """As :func:`resolved_requests`, but fails before writing anything when a
     request key would be matched by more than one source row."""
     t = TableSet(spark, tables_dir)
-    n = reconcile.merge_conflicts(t.requests(), t.profiles()).count()
-    if n:
-        raise MergeConflictError(f"{n} request keys are matched by more than one source row")
-    return resolved_requests(spark, tables_dir, now, settings)
+    resolved = reconcile.resolve(t.requests(), t.profiles(), now, settings, strict=True)
+    store = QueueSnapshots(spark, f"{new_work_dir(spark, 'resolve-strict')}/queue")
+    return store.read(store.commit(resolved, run_id_for(now, "resolve")))
 
 
 def conflicting_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

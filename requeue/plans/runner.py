@@ -37,7 +37,7 @@ from requeue.plans.cycle import cycle_counts, cycle_frame, dead_letter_batch, ne
 from requeue.schemas import DEAD_LETTER_COLUMNS, DEAD_LETTER_SCHEMA
 from requeue.settings import DEFAULT_SETTINGS, KEY, CycleSettings
 from requeue.sources.dead_letter_table import DeadLetterTable, stored_copies
-from requeue.sources.outbox import Outbox
+from requeue.sources.outbox import Outbox, publish
 from requeue.sources.snapshots import QueueSnapshots, Snapshot, check_run_id
 from requeue.sources.storage import committed_attempt, exists, read_text, touch, write_once
 
@@ -111,6 +111,22 @@ def _append_staged(table: DeadLetterTable, staged: DataFrame, fresh: bool) -> No
     table.append(missing.unionByName(loose))
 
 
+def _deliver_outbox(spark: SparkSession, store: CycleStore, run_id: str, client_factory) -> int:
+    """Offer the run's committed outbox to a broker once and keep the
+    per-message outcomes under the run; returns the number of failed sends.
+    A rerun finds the stored outcomes and sends nothing again."""
+    base = f"{store.run_dir(run_id)}/outcomes"
+    done = committed_attempt(spark, base)
+    if done is None:
+        failed = Observation(f"delivery-{run_id}-{uuid.uuid4().hex[:8]}")
+        outcomes = publish(store.outbox.read_run(run_id), client_factory)
+        done, _ = write_once(
+            spark, outcomes.observe(failed, F.count(F.when(~F.col("ok"), 1)).alias("n")), base
+        )
+        return int(failed.get["n"])
+    return spark.read.parquet(done).where(~F.col("ok")).count()
+
+
 def run_cycle(
     spark: SparkSession,
     requests: DataFrame,
@@ -119,8 +135,15 @@ def run_cycle(
     run_id: str,
     now: datetime,
     settings: CycleSettings = DEFAULT_SETTINGS,
+    client_factory=None,
 ) -> CycleResult:
-    """Run (or finish, or skip) one cycle for ``run_id`` at run clock ``now``."""
+    """Run (or finish, or skip) one cycle for ``run_id`` at run clock ``now``.
+
+    With ``client_factory`` (see :func:`requeue.sources.outbox.publish`) the
+    committed outbox is also delivered to a broker, once per run id, and
+    failed sends are reported as ``publish_failed``; the attempt counts
+    either way. Without it the outbox is the sink.
+    """
     check_run_id(run_id)
     snapshots = store.snapshots
     committed = snapshots.find(run_id)
@@ -138,6 +161,10 @@ def run_cycle(
     else:
         counts = frame.agg(*cycle_counts(frame, settings)).first().asDict()
 
+    publish_failed = 0
+    if client_factory is not None:
+        publish_failed = _deliver_outbox(spark, store, run_id, client_factory)
+
     run_dir = store.run_dir(run_id)
     table = store.dead_letters
     new_rows = 0
@@ -168,8 +195,8 @@ def run_cycle(
         "clock": now.astimezone(timezone.utc).isoformat(),
         "resolved": int(counts["resolved"]),
         "due": int(counts["due"]),
-        "published": int(counts["published"]),
-        "publish_failed": 0,
+        "published": int(counts["published"]) - publish_failed,
+        "publish_failed": publish_failed,
         "rejected": int(counts["rejected"]),
         "exhausted": int(counts["exhausted"]),
         "dead_lettered": new_rows,
@@ -224,6 +251,7 @@ def run_cycles(
         result = run_cycle(spark, queue, profiles, store, run_id_for(now), now, settings)
         results.append(result)
         i += 1
-        if until_quiet and result.report.get("published", 0) == 0:
+        sent = result.report.get("published", 0) + result.report.get("publish_failed", 0)
+        if until_quiet and sent == 0:
             break
     return results

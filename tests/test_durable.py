@@ -169,3 +169,26 @@ def test_profile_arrival_matches_batch_resolution(spark, sf0001):
     streamed = stream_jobs.queue_resolved_on_arrival(spark, sf0001).drop("updated_at")
     batch = jobs.resolved_requests(spark, sf0001).drop("updated_at")
     assert _rows(streamed) == _rows(batch)
+
+
+def test_cycle_delivers_through_a_client_once(spark, sf0001, tmp_path):
+    def factory():
+        import json
+
+        class RefusingClient:
+            def send(self, value):
+                if json.loads(value)["event_id"].endswith("7"):
+                    raise RuntimeError("refused")
+
+        return RefusingClient()
+
+    t = TableSet(spark, sf0001)
+    store = CycleStore(spark, str(tmp_path / "state"))
+    result = run_cycle(spark, t.requests(), t.profiles(), store, "deliver-1", DEFAULT_RUN_CLOCK, client_factory=factory)
+    messages = jobs.cycle_messages(spark, sf0001)
+    refused = messages.where(F.col("event_id").endswith("7")).count()
+    assert refused > 0
+    assert result.report["publish_failed"] == refused
+    assert result.report["published"] == messages.count() - refused
+    outcomes = spark.read.parquet(f"{store.run_dir('deliver-1')}/outcomes/attempt=1")
+    assert outcomes.count() == messages.count()
