@@ -106,13 +106,34 @@ def _whole_row_groups(df: DataFrame, columns) -> DataFrame:
     return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
+def rows_of_repeated_keys(df: DataFrame) -> DataFrame:
+    """Rows whose (iden_no, event_id) occurs more than once, NULL parts as values.
+
+    Keys are counted first (a narrow, map-side combined aggregation of two
+    columns); only rows of repeated keys then take part in any whole-row
+    grouping. The repeated-key set is usually small, so adaptive execution can
+    filter the table through a broadcast instead of shuffling every row.
+    """
+    repeated = (
+        df.groupBy(*KEY)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= 2)
+        .select(F.col("iden_no").alias("_k_iden_no"), F.col("event_id").alias("_k_event_id"))
+    )
+    cond = df["iden_no"].eqNullSafe(repeated["_k_iden_no"]) & df["event_id"].eqNullSafe(
+        repeated["_k_event_id"]
+    )
+    return df.join(repeated, cond, "left_semi")
+
+
 def dead_letter_duplicates(dead_letters: DataFrame) -> DataFrame:
     """Keys stored more than once, with row and distinct-row counts.
 
-    Whole rows are grouped first (a partial aggregation), then keys, so no key
-    group is ever collected into one task.
+    Only rows of repeated keys are grouped; whole rows are grouped first (a
+    partial aggregation), then keys, so no key group is ever collected into
+    one task.
     """
-    rows = _whole_row_groups(dead_letters, DEAD_LETTER_COLUMNS)
+    rows = _whole_row_groups(rows_of_repeated_keys(dead_letters), DEAD_LETTER_COLUMNS)
     return (
         rows.groupBy(*KEY)
         .agg(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from requeue.functions.text import strip_space
+from requeue.operators.dead_letters import rows_of_repeated_keys
 from requeue.schemas import QUEUE_COLUMNS
 from requeue.settings import DEFAULT_SETTINGS, KEY, CycleSettings
 
@@ -83,8 +84,12 @@ def queue_quality_flags(requests: DataFrame, settings: CycleSettings = DEFAULT_S
 
 def duplicate_request_keys(requests: DataFrame) -> DataFrame:
     """Keys queued more than once: row count, distinct whole rows, and the
-    distinct statuses joined by ``|`` in byte order."""
-    rows = requests.groupBy(*QUEUE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct statuses joined by ``|`` in byte order.
+
+    Only rows of repeated keys are grouped as whole rows (see
+    :func:`requeue.operators.dead_letters.rows_of_repeated_keys`).
+    """
+    rows = rows_of_repeated_keys(requests).groupBy(*QUEUE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         rows.groupBy(*KEY)
         .agg(

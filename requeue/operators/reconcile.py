@@ -37,6 +37,7 @@ def profile_identifiers(profiles: DataFrame) -> DataFrame:
 
 
 _SALT = "_salt"
+_SALT_SOURCE = ("event_id", "retry_count")
 
 
 def salted_identifier_join(
@@ -49,10 +50,12 @@ def salted_identifier_join(
     """Join ``left.iden_no == right[right_key]``, spreading hot identifiers.
 
     Rows of ``left`` whose identifier is listed in ``settings.hot_identifiers``
-    get a salt from a hash of their own content, so one identifier's rows land
-    in up to ``salt_buckets`` partitions; the matching ``right`` rows (a handful
-    per hot identifier) are repeated once per salt value. Other identifiers
-    keep salt 0. The result is the plain equi-join's result.
+    get a salt from a hash of their event id and retry count (columns every
+    step reads anyway, so column pruning is kept), so one identifier's rows
+    land in up to ``salt_buckets`` partitions; the matching ``right`` rows (a
+    handful per hot identifier) are repeated once per salt value. Other
+    identifiers keep salt 0. Which bucket a row lands in never changes the
+    result: it is the plain equi-join's result.
     """
     hot = list(settings.hot_identifiers)
     if not hot:
@@ -60,7 +63,7 @@ def salted_identifier_join(
     n = settings.salt_buckets
     salt = F.when(
         F.col("iden_no").isin(*hot),
-        F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(n)),
+        F.pmod(F.xxhash64(*[F.col(c) for c in _SALT_SOURCE if c in left.columns]), F.lit(n)),
     ).otherwise(F.lit(0))
     salted_left = left.withColumn(_SALT, salt.cast("int"))
     replicas = F.when(F.col(right_key).isin(*hot), F.sequence(F.lit(0), F.lit(n - 1))).otherwise(

@@ -85,38 +85,45 @@ def request_transitions(
     """For every queued row: status and count before and after, and what the
     cycle did with it.
 
-    Only exhausted rows need the dead-letter lookup, so they alone go through
-    the anti-join on the key pair; the two branches share the resolution
-    shuffle (Spark reuses the identical exchange).
+    One pass: the resolved frame is left-joined to the stored keys on
+    (iden_no, event_id, exhausted). Only exhausted rows carry ``true`` in the
+    third key, so only they can match, while every row is still partitioned by
+    its own key pair (no clump of NULL join keys).
     """
     before = requests.withColumns(
         {"status_before": F.col("profile_status"), "retry_before": F.col("retry_count")}
     )
     frame = cycle_frame(before, profiles, now, settings)
+    route = F.col(ROUTE)
+    exhausted = F.coalesce(route == F.lit(EXHAUSTED), F.lit(False))
     after = count_attempt(frame, now, settings).withColumns(
-        {"status_after": F.col("profile_status"), "retry_after": F.col("retry_count")}
+        {"status_after": F.col("profile_status"), "retry_after": F.col("retry_count"), "_exhausted": exhausted}
     )
-    route = F.col(ROUTE)
+    stored = (
+        dead_letters.where(F.col("iden_no").isNotNull() & F.col("event_id").isNotNull())
+        .select(F.col("iden_no").alias("_s_iden_no"), F.col("event_id").alias("_s_event_id"))
+        .distinct()
+        .withColumn("_s_exhausted", F.lit(True))
+    )
+    cond = (
+        (after["iden_no"] == stored["_s_iden_no"])
+        & (after["event_id"] == stored["_s_event_id"])
+        & (after["_exhausted"] == stored["_s_exhausted"])
+    )
+    joined = after.join(stored, cond, "left")
     outcome = (
         F.when(F.col(RESOLVES), F.lit("resolved"))
         .when(route == F.lit(MODE_CREATE), F.lit("published_create"))
         .when(route == F.lit(MODE_FORCE), F.lit("published_force_create"))
         .when(route == F.lit(MODE_REJECTED), F.lit("rejected"))
+        .when(F.col("_exhausted") & F.col("_s_exhausted").isNotNull(), F.lit("already_recorded"))
+        .when(F.col("_exhausted"), F.lit("dead_lettered"))
         .otherwise(F.lit("untouched"))
     )
-    columns = ["iden_no", "event_id", "status_before", "retry_before", "status_after", "retry_after"]
-    settled = after.where(route.isNull() | (route != F.lit(EXHAUSTED))).select(
-        *columns, outcome.alias("outcome")
-    )
-    exhausted = after.where(route == F.lit(EXHAUSTED)).select(*columns)
-    fresh = drop_recorded(exhausted, dead_letters).withColumn("outcome", F.lit("dead_lettered"))
-    stored_keys = dead_letters.where(
-        F.col("iden_no").isNotNull() & F.col("event_id").isNotNull()
-    ).select(*KEY).distinct()
-    recorded = exhausted.join(stored_keys, list(KEY), "left_semi").withColumn(
-        "outcome", F.lit("already_recorded")
+    return joined.select(
+        "iden_no", "event_id", "status_before", "retry_before", "status_after", "retry_after",
+        outcome.alias("outcome"),
     )
-    return settled.unionByName(fresh).unionByName(recorded.select(*columns, "outcome"))
 
 
 def report_frame(spark, counts: dict) -> DataFrame:
