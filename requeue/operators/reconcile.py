@@ -18,7 +18,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from requeue.functions.text import normalized_identifier, strip_space
+from requeue.functions.text import strip_space, with_normalized_identifier
 from requeue.functions.timetext import instant_lit
 from requeue.schemas import QUEUE_COLUMNS
 from requeue.settings import DEFAULT_SETTINGS, CycleSettings
@@ -228,12 +228,12 @@ def near_miss_identifiers(requests: DataFrame, profiles: DataFrame) -> DataFrame
     )
     unmatched = queued.join(per_profile_id.select("iden_no"), "iden_no", "left_anti")
     by_norm = (
-        per_profile_id.withColumn("_norm", normalized_identifier(F.col("iden_no")))
+        with_normalized_identifier(per_profile_id, "iden_no", "_norm")
         .groupBy("_norm")
         .agg(F.sum("_rows").alias("n_profiles"))
     )
     return (
-        unmatched.withColumn("_norm", normalized_identifier(F.col("iden_no")))
+        with_normalized_identifier(unmatched, "iden_no", "_norm")
         .join(by_norm, "_norm")
         .select("iden_no", "n_requests", F.col("n_profiles").cast("bigint"))
     )

@@ -12,7 +12,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _fs_and_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """(FileSystem, Path) of ``path`` through the session's Hadoop configuration."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -21,14 +22,14 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists. Permission and I/O errors propagate."""
-    fs, hpath = _fs_and_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def list_children(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     """(name, is_directory) of the entries directly under ``path``; empty when
     the folder does not exist."""
-    fs, hpath = _fs_and_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     if not fs.exists(hpath):
         return []
     return [(st.getPath().getName(), bool(st.isDirectory())) for st in fs.listStatus(hpath)]
@@ -36,7 +37,7 @@ def list_children(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
 
 def has_data_files(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds at least one visible (non ``_``/``.``) file."""
-    fs, hpath = _fs_and_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     if not fs.exists(hpath):
         return False
     if fs.isFile(hpath):
@@ -48,7 +49,7 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
 
 def touch(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small marker file, replacing one of the same name."""
-    fs, hpath = _fs_and_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     out = fs.create(hpath, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
@@ -58,7 +59,7 @@ def touch(spark: SparkSession, path: str, text: str = "") -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Contents of a small marker file written by :func:`touch`."""
-    fs, hpath = _fs_and_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     stream = fs.open(hpath)
     try:
         jvm = spark.sparkContext._jvm

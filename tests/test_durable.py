@@ -50,7 +50,7 @@ def test_outbox_written_once(spark, sf0001, tmp_path):
 
     outbox = Outbox(spark, str(tmp_path / "outbox"))
     messages = jobs.cycle_messages(spark, sf0001)
-    _unfinished_write(spark, messages.limit(5), f"{outbox._run_dir('r1')}/attempt=1")
+    _unfinished_write(spark, messages.limit(5), f"{outbox.run_dir('r1')}/attempt=1")
     path, written = outbox.write(messages, "r1")
     assert written and path.endswith("attempt=2")
     assert outbox.write(messages, "r1") == (path, False)
