@@ -7,7 +7,7 @@ import json
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from requeue.operators.events import event_messages
@@ -51,7 +51,7 @@ def model(rows, profiles, stored):
     return sorted(out, key=repr), msgs, dead
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=12, deadline=None)
 @given(rows=queue_rows, profiles=profile_ids, stored=stored_keys)
 def test_cycle_matches_model(spark, rows, profiles, stored):
     queue = spark.createDataFrame(
