@@ -111,6 +111,17 @@ def _append_staged(table: DeadLetterTable, staged: DataFrame, fresh: bool) -> No
     table.append(missing.unionByName(loose))
 
 
+def _next_run_seq(store: CycleStore) -> int:
+    """One more than the run sequence of the newest committed run."""
+    latest = store.snapshots.latest()
+    if latest is None:
+        return 1
+    previous = store.report(latest.run_id)
+    if previous and "run_seq" in previous:
+        return int(previous["run_seq"]) + 1
+    return len(store.snapshots.committed()) + 1
+
+
 def _deliver_outbox(spark: SparkSession, store: CycleStore, run_id: str, client_factory) -> int:
     """Offer the run's committed outbox to a broker once and keep the
     per-message outcomes under the run; returns the number of failed sends.
@@ -201,7 +212,7 @@ def run_cycle(
         "exhausted": int(counts["exhausted"]),
         "dead_lettered": new_rows,
         "already_recorded": int(counts["exhausted"]) - new_rows,
-        "run_seq": len(snapshots.committed()) + 1,
+        "run_seq": _next_run_seq(store),
     }
     touch(spark, f"{run_dir}/report.json", json.dumps(report))
     snapshot = snapshots.commit(new_queue(frame, now, settings), run_id)

@@ -44,35 +44,41 @@ class QueueSnapshots:
     spark: SparkSession
     root: str
 
-    def _all(self) -> list[tuple[Snapshot, bool]]:
+    def _entries(self) -> list[Snapshot]:
+        """Every snapshot folder, finished or not, oldest first (one listing)."""
         found = []
         for name, is_dir in list_children(self.spark, self.root):
             m = _NAME.match(name)
             if is_dir and m:
-                snap = Snapshot(int(m.group(1)), m.group(2), f"{self.root}/{name}")
-                found.append((snap, exists(self.spark, f"{snap.path}/_SUCCESS")))
-        return sorted(found, key=lambda item: item[0].seq)
+                found.append(Snapshot(int(m.group(1)), m.group(2), f"{self.root}/{name}"))
+        return sorted(found, key=lambda snap: snap.seq)
+
+    def _complete(self, snap: Snapshot) -> bool:
+        return exists(self.spark, f"{snap.path}/_SUCCESS")
 
     def committed(self) -> list[Snapshot]:
         """Complete snapshots, oldest first."""
-        return [snap for snap, done in self._all() if done]
+        return [snap for snap in self._entries() if self._complete(snap)]
 
     def latest(self) -> Snapshot | None:
-        """The newest complete snapshot, or None."""
-        done = self.committed()
-        return done[-1] if done else None
+        """The newest complete snapshot, or None; checks markers from the
+        newest folder down, so the cost does not grow with history."""
+        for snap in reversed(self._entries()):
+            if self._complete(snap):
+                return snap
+        return None
 
     def find(self, run_id: str) -> Snapshot | None:
         """The complete snapshot written by ``run_id``, if any."""
-        for snap in self.committed():
-            if snap.run_id == run_id:
+        for snap in self._entries():
+            if snap.run_id == run_id and self._complete(snap):
                 return snap
         return None
 
     def next_seq(self) -> int:
         """One past the highest sequence number in use, finished or not."""
-        everything = self._all()
-        return everything[-1][0].seq + 1 if everything else 1
+        entries = self._entries()
+        return entries[-1].seq + 1 if entries else 1
 
     def commit(self, queue: DataFrame, run_id: str) -> Snapshot:
         """Write ``queue`` as a new snapshot, unless ``run_id`` is committed."""
