@@ -22,7 +22,7 @@ from requeue.operators import dead_letters as dl
 from requeue.operators import events, quality, reconcile, retry, sketches, triggers
 from requeue.plans import cycle, invariants
 from requeue.plans.runner import CycleStore, run_cycle, run_cycles, run_id_for
-from requeue.schemas import QUEUE_COLUMNS
+from requeue.schemas import DEAD_LETTER_SCHEMA, QUEUE_COLUMNS
 from requeue.settings import DEFAULT_RUN_CLOCK, DEFAULT_SETTINGS, CycleSettings
 from requeue.sources.dead_letter_table import DeadLetterTable
 from requeue.sources.snapshots import QueueSnapshots
@@ -417,7 +417,7 @@ def record_dead_letters(
     batch = dl.drop_recorded(dl.dead_letter_rows(exhausted, now, settings), table.read())
     stage = new_work_dir(spark, "dead-letter-batch")
     batch.write.parquet(stage)
-    staged = spark.read.schema(table.read().schema).parquet(stage)
+    staged = spark.read.schema(DEAD_LETTER_SCHEMA).parquet(stage)
     n = staged.count()
     if n:
         table.append(staged)
@@ -436,7 +436,7 @@ def recorded_dead_letters(
     t = TableSet(spark, tables_dir)
     staged, _ = record_dead_letters(spark, t.requests(), t.profiles(), table, now, settings)
     if staged is None:
-        return spark.createDataFrame([], table.read().schema)
+        return spark.createDataFrame([], DEAD_LETTER_SCHEMA)
     return staged
 
 

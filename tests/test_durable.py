@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import timezone
 
-import pytest
 from pyspark.sql import functions as F
 
 from requeue.plans import jobs
 from requeue.plans.cycle import cycle_frame, dead_letter_batch
-from requeue.plans.runner import CycleStore, run_cycle, run_cycles
+from requeue.plans.runner import CycleStore, run_cycle
 from requeue.settings import DEFAULT_RUN_CLOCK
 from requeue.sources.outbox import publish
 from requeue.sources.snapshots import QueueSnapshots
