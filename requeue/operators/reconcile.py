@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from requeue.functions.text import strip_space, with_normalized_identifier
-from requeue.functions.timetext import instant_lit
+from requeue.functions.timetext import instant_lit, local_month_text
 from requeue.schemas import QUEUE_COLUMNS
 from requeue.settings import DEFAULT_SETTINGS, CycleSettings
 
@@ -271,3 +271,26 @@ def resolution_by_type(flagged_resolved: DataFrame, settings: CycleSettings = DE
         )
         .withColumn("share_resolved", F.col("n_resolved") / F.col("n_rows"))
     )
+
+
+def dead_letter_recovery_by_month(
+    dead_letters: DataFrame, profiles: DataFrame, settings: CycleSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Per local month of first recording: dead-letter keys, and how many of
+    them now have a profile for their identifier.
+
+    Keys are grouped first (earliest ``created_at`` per key), then joined to
+    the distinct profile identifiers with a marker, so each key counts once.
+    """
+    keys = dead_letters.groupBy("iden_no", "event_id").agg(F.min("created_at").alias("_first"))
+    ids = profile_identifiers(profiles).withColumn("_has_profile", F.lit(True))
+    marked = keys.join(ids, keys["iden_no"] == ids[_PROFILE_KEY], "left")
+    return (
+        marked.withColumn("month", local_month_text(F.col("_first"), settings.zone))
+        .groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("n_keys"),
+            F.count(F.when(F.col("_has_profile"), 1)).alias("n_with_profile"),
+        )
+        .withColumn("share_with_profile", F.col("n_with_profile") / F.col("n_keys"))
+    )

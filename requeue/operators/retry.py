@@ -181,3 +181,15 @@ def top_pending_identifiers(
         "due_rows",
         "exhausted_rows",
     )
+
+
+def retry_funnel(frame: DataFrame) -> DataFrame:
+    """Due rows by retry count and by what this cycle does with them
+    (``create``, ``force_create``, ``rejected`` or ``exhausted``), from the
+    cycle frame's ``route`` column. A partial aggregation: one shuffle of
+    a few rows per task."""
+    return (
+        frame.where(F.col(ROUTE).isNotNull())
+        .groupBy("retry_count", F.col(ROUTE).alias("action"))
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+    )

@@ -188,6 +188,22 @@ def counted_attempts(
     return retry.count_attempt(_resolved(spark, tables_dir, now, settings), now, settings).select(*QUEUE_COLUMNS)
 
 
+def retry_funnel(
+    spark: SparkSession,
+    tables_dir: str,
+    now: datetime = DEFAULT_RUN_CLOCK,
+    settings: CycleSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Due requests by retry count and by what this cycle does with them."""
+    return retry.retry_funnel(_frame(spark, tables_dir, now, settings))
+
+
+def dead_letter_recovery(spark: SparkSession, tables_dir: str, settings: CycleSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per month of first recording, dead-letter keys that now have a profile."""
+    t = TableSet(spark, tables_dir)
+    return reconcile.dead_letter_recovery_by_month(t.dead_letters(), t.profiles(), settings)
+
+
 def cycles_left(
     spark: SparkSession,
     tables_dir: str,
