@@ -52,6 +52,9 @@ class DeadLetterTable:
 
     def append(self, rows: DataFrame) -> None:
         rows.select(*DEAD_LETTER_COLUMNS).write.mode("append").parquet(self.location)
+        if self.name and self.spark.catalog.tableExists(self.name):
+            # The catalog caches the table's file listing; make the new files visible.
+            self.spark.catalog.refreshTable(self.name)
 
     def describe(self) -> DataFrame:
         """One row per column as stored: position, name, type, nullable."""

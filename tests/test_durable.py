@@ -191,3 +191,22 @@ def test_cycle_delivers_through_a_client_once(spark, sf0001, tmp_path):
     assert result.report["published"] == messages.count() - refused
     outcomes = spark.read.parquet(f"{store.run_dir('deliver-1')}/outcomes/attempt=1")
     assert outcomes.count() == messages.count()
+
+
+def test_dead_letter_table_created_once_and_registered(spark, sf0001, tmp_path):
+    from requeue.schemas import DEAD_LETTER_SCHEMA
+    from requeue.sources.dead_letter_table import DeadLetterTable
+
+    table = DeadLetterTable(spark, str(tmp_path / "dl"), name="dead_letters_under_test")
+    assert not table.exists()
+    assert table.ensure() is True
+    assert spark.catalog.tableExists("dead_letters_under_test")
+    assert table.read().schema == DEAD_LETTER_SCHEMA and table.read().count() == 0
+    rows = TableSet(spark, sf0001).dead_letters()
+    table.append(rows)
+    again = DeadLetterTable(spark, str(tmp_path / "dl"), name="dead_letters_under_test")
+    assert again.ensure() is False
+    assert again.read().count() == rows.count()
+    assert spark.table("dead_letters_under_test").count() == rows.count()
+    assert [r.column_name for r in again.describe().collect()] == DEAD_LETTER_SCHEMA.fieldNames()
+    spark.sql("DROP TABLE dead_letters_under_test")
