@@ -7,7 +7,9 @@ Order of effects for one run id:
    evaluation (including a retried task after an executor loss) gives the
    same rows, because the inputs and the run clock are fixed.
 2. The messages go to the outbox under the run id (skipped when the run's
-   outbox is already committed).
+   outbox is already committed). The report's counts are observed during
+   that write. With a broker client factory, the committed outbox is then
+   offered to the broker once and the per-message outcomes are stored.
 3. When there are exhausted rows, the dead-letter table is created if missing,
    the new dead letters are staged under the run's folder (a durable copy, so
    the anti-join is never re-evaluated after the append), then appended once;
