@@ -190,7 +190,9 @@ def _type_key(col: Column) -> Column:
     return F.upper(strip_space(col))
 
 
-def identifier_type_mismatches(requests: DataFrame, profiles: DataFrame) -> DataFrame:
+def identifier_type_mismatches(
+    requests: DataFrame, profiles: DataFrame, settings: CycleSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """(request, profile) pairs on the same identifier whose identifier types
     disagree once white space and case are ignored."""
     req = requests.where(F.col("iden_no").isNotNull() & F.col("iden_type").isNotNull()).select(
@@ -201,10 +203,8 @@ def identifier_type_mismatches(requests: DataFrame, profiles: DataFrame) -> Data
         F.col("iden_type").alias("profile_type"),
         "profile_id",
     )
-    cond = (req["iden_no"] == prof[_PROFILE_KEY]) & (
-        _type_key(req["request_type"]) != _type_key(prof["profile_type"])
-    )
-    return req.join(prof, cond, "inner").select(
+    pairs = salted_identifier_join(req, prof, _PROFILE_KEY, "inner", settings)
+    return pairs.where(_type_key(F.col("request_type")) != _type_key(F.col("profile_type"))).select(
         "iden_no", "event_id", "request_type", "profile_type", "profile_id"
     )
 
@@ -239,7 +239,9 @@ def near_miss_identifiers(requests: DataFrame, profiles: DataFrame) -> DataFrame
     )
 
 
-def late_resolved_dead_letters(dead_letters: DataFrame, profiles: DataFrame) -> DataFrame:
+def late_resolved_dead_letters(
+    dead_letters: DataFrame, profiles: DataFrame, settings: CycleSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Dead-letter keys whose identifier has since gained a profile."""
     recorded = (
         dead_letters.where(F.col("iden_no").isNotNull())
@@ -251,10 +253,10 @@ def late_resolved_dead_letters(dead_letters: DataFrame, profiles: DataFrame) ->
     )
     per_id = (
         profiles.where(F.col("iden_no").isNotNull())
-        .groupBy("iden_no")
+        .groupBy(F.col("iden_no").alias(_PROFILE_KEY))
         .agg(F.count(F.lit(1)).alias("n_profiles"))
     )
-    return recorded.join(per_id, "iden_no").select(
+    return salted_identifier_join(recorded, per_id, _PROFILE_KEY, "inner", settings).select(
         "iden_no", "event_id", "n_records", "first_recorded", "n_profiles"
     )
 

@@ -6,7 +6,12 @@ from dataclasses import replace
 
 import pytest
 
-from requeue.operators.reconcile import match_profiles, resolve
+from requeue.operators.reconcile import (
+    identifier_type_mismatches,
+    late_resolved_dead_letters,
+    match_profiles,
+    resolve,
+)
 from requeue.plans.cycle import cycle_frame, new_queue
 from requeue.settings import DEFAULT_RUN_CLOCK, DEFAULT_SETTINGS
 from requeue.sources.tables import TableSet
@@ -44,6 +49,12 @@ def test_salting_keeps_results(spark, request, which, shuffled_joins):
     assert _rows(match_profiles(t.requests(), t.profiles(), plain)) == _rows(
         match_profiles(t.requests(), t.profiles(), salted)
     )
+    assert _rows(identifier_type_mismatches(t.requests(), t.profiles(), plain)) == _rows(
+        identifier_type_mismatches(t.requests(), t.profiles(), salted)
+    )
+    assert _rows(late_resolved_dead_letters(t.dead_letters(), t.profiles(), plain)) == _rows(
+        late_resolved_dead_letters(t.dead_letters(), t.profiles(), salted)
+    )
     frame = cycle_frame(t.requests(), t.profiles(), now, salted)
     assert _rows(new_queue(frame, now, salted)) == _rows(
         new_queue(cycle_frame(t.requests(), t.profiles(), now, plain), now, plain)
