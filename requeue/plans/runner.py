@@ -2,13 +2,15 @@
 
 Order of effects for one run id:
 
-1. The resolved frame is a plan, not a stored table: each output below reads
-   only the columns and rows it needs from the immutable inputs, and every
-   evaluation (including a retried task after an executor loss) gives the
-   same rows, because the inputs and the run clock are fixed.
+1. The resolved frame (the queue after resolution, with each row's route) is
+   staged once under the run's folder. The cycle's one shuffle join runs
+   only here, and the report's counts are observed during this write. Every
+   later step reads the stage with its own filters and columns pushed into
+   the scan, so the join is never re-evaluated, and a resumed run finishes
+   with exactly the resolution its first attempt used, even if profiles
+   changed in between.
 2. The messages go to the outbox under the run id (skipped when the run's
-   outbox is already committed). The report's counts are observed during
-   that write. With a broker client factory, the committed outbox is then
+   outbox is already committed). With a broker client factory, the committed outbox is then
    offered to the broker once and the per-message outcomes are stored.
 3. When there are exhausted rows, the dead-letter table is created if missing,
    the new dead letters are staged under the run's folder (a durable copy, so
@@ -16,7 +18,8 @@ Order of effects for one run id:
    a marker records the append.
 4. The report is stored, then the new queue is written as the next snapshot.
    That write is the commit point: a run id with a committed snapshot is
-   skipped entirely when run again.
+   skipped entirely when run again. A frame stage written by this call is
+   then removed; the queue it holds is now the snapshot.
 
 A run stopped anywhere before step 4 is finished by running it again with the
 same run id: the outbox is not duplicated, and dead letters with non-NULL keys
@@ -33,15 +36,32 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from requeue.operators.events import event_messages
 from requeue.plans.cycle import cycle_counts, cycle_frame, dead_letter_batch, new_queue
-from requeue.schemas import DEAD_LETTER_COLUMNS, DEAD_LETTER_SCHEMA
+from requeue.operators.reconcile import RESOLVES
+from requeue.operators.retry import ROUTE
+from requeue.schemas import DEAD_LETTER_COLUMNS, DEAD_LETTER_SCHEMA, QUEUE_SCHEMA
 from requeue.settings import DEFAULT_SETTINGS, KEY, CycleSettings
 from requeue.sources.dead_letter_table import DeadLetterTable, stored_copies
 from requeue.sources.outbox import Outbox, publish
 from requeue.sources.snapshots import QueueSnapshots, Snapshot, check_run_id
-from requeue.sources.storage import committed_attempt, exists, read_text, touch, write_once
+from requeue.sources.storage import (
+    committed_attempt,
+    exists,
+    read_text,
+    remove_written,
+    touch,
+    write_once,
+)
+
+# The staged resolved frame: the queue's columns, then ``resolves`` and ``route``.
+FRAME_SCHEMA = (
+    T.StructType(list(QUEUE_SCHEMA.fields))
+    .add(RESOLVES, T.BooleanType())
+    .add(ROUTE, T.StringType())
+)
 
 
 @dataclass(frozen=True)
@@ -140,6 +160,23 @@ def _deliver_outbox(spark: SparkSession, store: CycleStore, run_id: str, client_
     return spark.read.parquet(done).where(~F.col("ok")).count()
 
 
+def _stage_frame(
+    spark: SparkSession, store: CycleStore, run_id: str, frame: DataFrame, settings: CycleSettings
+) -> tuple[str, bool, dict]:
+    """Write the run's resolved frame once; returns (path, written_now, counts).
+
+    The counts are observed while the frame is written, so they cost no extra
+    pass; a resumed run recounts them from the stage with a narrow scan.
+    """
+    base = f"{store.run_dir(run_id)}/frame"
+    seen = Observation(f"cycle-{run_id}-{uuid.uuid4().hex[:8]}")
+    path, written = write_once(spark, frame.observe(seen, *cycle_counts(frame, settings)), base)
+    if written:
+        return path, True, dict(seen.get)
+    staged = spark.read.schema(FRAME_SCHEMA).parquet(path)
+    return path, False, staged.agg(*cycle_counts(staged, settings)).first().asDict()
+
+
 def run_cycle(
     spark: SparkSession,
     requests: DataFrame,
@@ -163,16 +200,11 @@ def run_cycle(
     if committed is not None:
         return CycleResult(run_id, committed, store.report(run_id) or {}, skipped=True)
 
-    frame = cycle_frame(requests, profiles, now, settings)
-    # The report's counts are observed on every frame row while the
-    # outbox is written, so they cost no extra pass over the queue.
-    seen = Observation(f"cycle-{run_id}-{uuid.uuid4().hex[:8]}")
-    observed = frame.observe(seen, *cycle_counts(frame, settings))
-    messages_path, written = store.outbox.write(event_messages(observed, now, settings), run_id)
-    if written:
-        counts = dict(seen.get)
-    else:
-        counts = frame.agg(*cycle_counts(frame, settings)).first().asDict()
+    frame_path, frame_written, counts = _stage_frame(
+        spark, store, run_id, cycle_frame(requests, profiles, now, settings), settings
+    )
+    frame = spark.read.schema(FRAME_SCHEMA).parquet(frame_path)
+    messages_path, _ = store.outbox.write(event_messages(frame, now, settings), run_id)
 
     publish_failed = 0
     if client_factory is not None:
@@ -218,6 +250,8 @@ def run_cycle(
     }
     touch(spark, f"{run_dir}/report.json", json.dumps(report))
     snapshot = snapshots.commit(new_queue(frame, now, settings), run_id)
+    if frame_written:
+        remove_written(spark, frame_path)
     return CycleResult(run_id, snapshot, report, messages_path=messages_path)
 
 

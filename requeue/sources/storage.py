@@ -96,6 +96,12 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_work_dir(spark)}/requeue/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Remove a folder this library wrote earlier in the same call."""
+    fs, hpath = hadoop_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def _attempts(spark: SparkSession, base: str) -> list[tuple[int, str, bool]]:
     found = []
     for name, is_dir in list_children(spark, base):

@@ -77,6 +77,30 @@ def test_resumed_run_appends_each_key_once(spark, sf0001, tmp_path):
     assert _rows(store.snapshots.read(result.snapshot)) == _rows(uninterrupted)
 
 
+def test_resumed_run_keeps_its_first_resolution(spark, sf0001, tmp_path):
+    t = TableSet(spark, sf0001)
+    store = CycleStore(spark, str(tmp_path / "state"))
+    now, run_id = DEFAULT_RUN_CLOCK, "resume-2"
+    frame = cycle_frame(t.requests(), t.profiles(), now)
+    write_once(spark, frame, f"{store.run_dir(run_id)}/frame")
+    # Profiles vanish before the resume: the staged resolution still holds.
+    result = run_cycle(spark, t.requests(), t.profiles().limit(0), store, run_id, now)
+    assert _rows(store.snapshots.read(result.snapshot)) == _rows(jobs.cycle_queue(spark, sf0001, now))
+    assert _rows(store.outbox.read_run(run_id)) == _rows(
+        jobs.cycle_messages(spark, sf0001).select("event_id", "payload", "value")
+    )
+    assert result.report["resolved"] == frame.where(F.col("resolves")).count()
+
+
+def test_fresh_run_removes_its_frame_stage(spark, sf0001, tmp_path):
+    from requeue.sources.storage import committed_attempt
+
+    t = TableSet(spark, sf0001)
+    store = CycleStore(spark, str(tmp_path / "state"))
+    run_cycle(spark, t.requests(), t.profiles(), store, "fresh-1", DEFAULT_RUN_CLOCK)
+    assert committed_attempt(spark, f"{store.run_dir('fresh-1')}/frame") is None
+
+
 def test_publish_records_each_outcome(spark, sf0001):
     def factory():
         import json
