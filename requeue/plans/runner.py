@@ -34,7 +34,7 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,7 +44,7 @@ from requeue.operators.reconcile import RESOLVES
 from requeue.operators.retry import ROUTE
 from requeue.schemas import DEAD_LETTER_COLUMNS, DEAD_LETTER_SCHEMA, QUEUE_SCHEMA
 from requeue.settings import DEFAULT_SETTINGS, KEY, CycleSettings
-from requeue.sources.dead_letter_table import DeadLetterTable, stored_copies
+from requeue.sources.dead_letter_table import DeadLetterTable
 from requeue.sources.outbox import Outbox, publish
 from requeue.sources.snapshots import QueueSnapshots, Snapshot, check_run_id
 from requeue.sources.storage import (
@@ -107,30 +107,54 @@ class CycleResult:
     extra: dict = field(default_factory=dict)
 
 
+# Copies of one identical row emitted per task when a resumed append has to
+# add many copies of it, so a row repeated throughout a batch never lands in
+# a single task.
+COPIES_PER_CHUNK = 4096
+
+
+def missing_copies(staged: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of ``staged`` that ``stored`` does not hold yet, as a multiset:
+    a row staged n times and stored m times (m <= n) is returned n - m times.
+
+    The balance is one map-side combined aggregation over whole rows (NULLs
+    group together); the missing copies are then generated in chunks of
+    :data:`COPIES_PER_CHUNK` spread over tasks by (row, chunk).
+    """
+    cols = list(DEAD_LETTER_COLUMNS)
+    size = F.lit(COPIES_PER_CHUNK).cast("bigint")
+    balance = (
+        staged.select(*cols, F.lit(1).cast("bigint").alias("_n"))
+        .unionByName(stored.select(*cols, F.lit(-1).cast("bigint").alias("_n")))
+        .groupBy(*cols)
+        .agg(F.sum("_n").alias("_need"))
+        .where(F.col("_need") > 0)
+    )
+    chunks = balance.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_need") - 1) / size)))
+    ).repartition(F.xxhash64(*cols, "_chunk"))
+    copies = F.least(size, F.col("_need") - F.col("_chunk") * size)
+    return chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), copies))).select(*cols)
+
+
 def _append_staged(table: DeadLetterTable, staged: DataFrame, fresh: bool) -> None:
     """Append a staged batch, leaving out non-NULL-key rows the table already
     holds from an earlier, interrupted append of the same run.
 
     Keys in a batch were absent from the table when the batch was staged, so
-    every stored copy of such a key came from this run.
+    every stored row with such a key came from this run, and the rows still
+    to append are the staged multiset minus the stored one.
     """
     if fresh:
         table.append(staged)
         return
-    present = stored_copies(table.read(), staged)
+    has_key = F.col("iden_no").isNotNull() & F.col("event_id").isNotNull()
+    keyed = staged.where(has_key)
+    present = table.read().join(keyed.select(*KEY).distinct(), list(KEY), "left_semi")
     if present.isEmpty():
         table.append(staged)
         return
-    keyed = staged.where(F.col("iden_no").isNotNull() & F.col("event_id").isNotNull())
-    loose = staged.where(F.col("iden_no").isNull() | F.col("event_id").isNull())
-    order = Window.partitionBy(*KEY).orderBy(*[F.col(c).asc_nulls_first() for c in DEAD_LETTER_COLUMNS])
-    missing = (
-        keyed.withColumn("_copy", F.row_number().over(order))
-        .join(present, list(KEY), "left")
-        .where(F.col("_copy") > F.coalesce(F.col("_stored"), F.lit(0)))
-        .select(*DEAD_LETTER_COLUMNS)
-    )
-    table.append(missing.unionByName(loose))
+    table.append(missing_copies(keyed, present).unionByName(staged.where(~has_key)))
 
 
 def _next_run_seq(store: CycleStore) -> int:

@@ -67,12 +67,3 @@ class DeadLetterTable:
             rows, "position bigint, column_name string, data_type string, nullable boolean"
         )
 
-
-def stored_copies(table: DataFrame, batch: DataFrame) -> DataFrame:
-    """Per key of ``batch`` (both parts non-NULL): how many rows ``table`` holds."""
-    keys = batch.where(F.col("iden_no").isNotNull() & F.col("event_id").isNotNull()).select(
-        "iden_no", "event_id"
-    ).distinct()
-    return table.join(keys, ["iden_no", "event_id"], "left_semi").groupBy("iden_no", "event_id").agg(
-        F.count(F.lit(1)).alias("_stored")
-    )

@@ -234,3 +234,32 @@ def test_dead_letter_table_created_once_and_registered(spark, sf0001, tmp_path):
     assert spark.table("dead_letters_under_test").count() == rows.count()
     assert [r.column_name for r in again.describe().collect()] == DEAD_LETTER_SCHEMA.fieldNames()
     spark.sql("DROP TABLE dead_letters_under_test")
+
+
+def test_missing_copies_is_a_multiset_difference(spark):
+    from collections import Counter
+    from datetime import datetime
+
+    from requeue.plans.runner import COPIES_PER_CHUNK, missing_copies
+    from requeue.schemas import DEAD_LETTER_SCHEMA
+
+    at = datetime(2025, 1, 23, 5, 0)
+
+    def row(iden, event, first=None, forced=None):
+        return (iden, event, "EV", None, "ID", None, None, first, None, None, "CREATION_FAILED", 5, forced, at, at)
+
+    hot = row("000", "e-hot")
+    staged_rows = (
+        [hot] * (2 * COPIES_PER_CHUNK + 7)
+        + [row("a", "e1", "x")] * 3
+        + [row("a", "e1", None)] * 2
+        + [row("b", "e2", None, True)]
+        + [row("c", "e3")]
+    )
+    stored_rows = [hot] * 5 + [row("a", "e1", "x")] + [row("a", "e1", None)] * 2 + [row("c", "e3")]
+    staged = spark.createDataFrame(staged_rows, DEAD_LETTER_SCHEMA)
+    stored = spark.createDataFrame(stored_rows, DEAD_LETTER_SCHEMA)
+    got = Counter(tuple(r) for r in missing_copies(staged, stored).collect())
+    want = Counter(staged_rows) - Counter(stored_rows)
+    assert got == want
+    assert got[hot] == 2 * COPIES_PER_CHUNK + 2
