@@ -53,22 +53,30 @@ def salted_identifier_join(
     get a salt from a hash of their event id and retry count (columns every
     step reads anyway, so column pruning is kept), so one identifier's rows
     land in up to ``salt_buckets`` partitions; the matching ``right`` rows (a
-    handful per hot identifier) are repeated once per salt value. Other
-    identifiers keep salt 0. Which bucket a row lands in never changes the
-    result: it is the plain equi-join's result.
+    handful per hot identifier) are repeated once per salt value. Rows with a
+    NULL identifier match nothing, but a hash partitioning would still send
+    all of them to one task, so they are salted the same way (``right`` never
+    holds a NULL key, so nothing is repeated for them). Other identifiers
+    keep salt 0. Which bucket a row lands in never changes the result: it is
+    the plain equi-join's result.
     """
     hot = list(settings.hot_identifiers)
-    if not hot:
-        return left.join(right, left["iden_no"] == right[right_key], how)
     n = settings.salt_buckets
+    spread = F.col("iden_no").isNull()
+    if hot:
+        spread = spread | F.col("iden_no").isin(*hot)
     salt = F.when(
-        F.col("iden_no").isin(*hot),
+        spread,
         F.pmod(F.xxhash64(*[F.col(c) for c in _SALT_SOURCE if c in left.columns]), F.lit(n)),
     ).otherwise(F.lit(0))
     salted_left = left.withColumn(_SALT, salt.cast("int"))
-    replicas = F.when(F.col(right_key).isin(*hot), F.sequence(F.lit(0), F.lit(n - 1))).otherwise(
-        F.array(F.lit(0))
-    )
+    # Generated, not a literal, so the salt stays a join key and partitions
+    # the shuffle.
+    replicas = F.array(F.lit(0))
+    if hot:
+        replicas = F.when(
+            F.col(right_key).isin(*hot), F.sequence(F.lit(0), F.lit(n - 1))
+        ).otherwise(replicas)
     salted_right = right.withColumn("_r_salt", F.explode(replicas))
     cond = (salted_left["iden_no"] == salted_right[right_key]) & (
         salted_left[_SALT] == salted_right["_r_salt"]

@@ -61,3 +61,28 @@ def test_salting_keeps_results(spark, request, which, shuffled_joins):
     )
     plan = frame._jdf.queryExecution().executedPlan().toString()
     assert "_salt" in plan
+
+
+def test_null_identifiers_spread_over_tasks(spark, shuffled_joins):
+    from pyspark.sql import functions as F
+
+    from requeue.operators.reconcile import salted_identifier_join
+
+    # NULL identifiers the optimizer cannot fold away, all in one input task.
+    left = spark.range(2000, numPartitions=1).select(
+        F.when(F.col("id") < 0, F.lit("x")).alias("iden_no"),
+        F.col("id").cast("string").alias("event_id"),
+        F.lit(0).cast("bigint").alias("retry_count"),
+    )
+    right = spark.createDataFrame([("a",), ("b",)], "_key string")
+    plain = replace(DEFAULT_SETTINGS, hot_identifiers=())
+    joined = salted_identifier_join(left, right, "_key", "left", plain)
+    # Keep the shuffle's partitions apart so placement is visible.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = joined.select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert joined.count() == 2000
+    assert joined.where(F.col("_key").isNotNull()).count() == 0
+    assert tasks > 1
