@@ -79,6 +79,10 @@ def probe_dead_letters(dead_letters: DataFrame, exhausted: DataFrame) -> DataFra
     )
 
 
+# Buckets over which rows with a NULL key part are spread in the anti-join.
+NULL_KEY_SPREAD = 64
+
+
 def drop_recorded(rows: DataFrame, dead_letters: DataFrame) -> DataFrame:
     """Rows whose exact key pair is not stored yet; rows with a NULL key part
     are always kept, and repeated rows are all kept."""
@@ -86,9 +90,23 @@ def drop_recorded(rows: DataFrame, dead_letters: DataFrame) -> DataFrame:
         dead_letters.where(F.col("iden_no").isNotNull() & F.col("event_id").isNotNull())
         .select(F.col("iden_no").alias("_dl_iden_no"), F.col("event_id").alias("_dl_event_id"))
         .distinct()
+        # Generated, not a literal, so it stays a join key (see below).
+        .withColumn("_dl_spread", F.explode(F.array(F.lit(0))))
+    )
+    # Rows with a NULL key part never match, but hashing would send all rows
+    # sharing the non-NULL part (or all with both parts NULL) to one task; a
+    # third join key taken from a hash of the whole row spreads them.
+    has_key = F.col("iden_no").isNotNull() & F.col("event_id").isNotNull()
+    spread = F.when(has_key, F.lit(0)).otherwise(
+        F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(NULL_KEY_SPREAD))
+    )
+    spread_rows = rows.withColumn("_spread", spread.cast("int"))
+    cond = (
+        (spread_rows["iden_no"] == stored["_dl_iden_no"])
+        & (spread_rows["event_id"] == stored["_dl_event_id"])
+        & (spread_rows["_spread"] == stored["_dl_spread"])
     )
-    cond = (rows["iden_no"] == stored["_dl_iden_no"]) & (rows["event_id"] == stored["_dl_event_id"])
-    return rows.join(stored, cond, "left_anti")
+    return spread_rows.join(stored, cond, "left_anti").drop("_spread")
 
 
 def new_dead_letters(

@@ -86,9 +86,10 @@ def request_transitions(
     cycle did with it.
 
     One pass: the resolved frame is left-joined to the stored keys on
-    (iden_no, event_id, exhausted). Only exhausted rows carry ``true`` in the
-    third key, so only they can match, while every row is still partitioned by
-    its own key pair (no clump of NULL join keys).
+    (iden_no, event_id, spread), and only exhausted rows may match. ``spread``
+    is 0 for exhausted rows with both key parts, and a hash of the row
+    otherwise, so rows that can never match (NULL key parts, or not exhausted)
+    do not clump in the task of a shared key pair.
     """
     before = requests.withColumns(
         {"status_before": F.col("profile_status"), "retry_before": F.col("retry_count")}
@@ -96,19 +97,33 @@ def request_transitions(
     frame = cycle_frame(before, profiles, now, settings)
     route = F.col(ROUTE)
     exhausted = F.coalesce(route == F.lit(EXHAUSTED), F.lit(False))
+    matchable = exhausted & F.col("iden_no").isNotNull() & F.col("event_id").isNotNull()
+    spread = F.when(matchable, F.lit(0)).otherwise(
+        F.pmod(
+            F.xxhash64("iden_no", "event_id", "status_before", "retry_before", "x_correlation_id"),
+            F.lit(settings.salt_buckets),
+        )
+    )
     after = count_attempt(frame, now, settings).withColumns(
-        {"status_after": F.col("profile_status"), "retry_after": F.col("retry_count"), "_exhausted": exhausted}
+        {
+            "status_after": F.col("profile_status"),
+            "retry_after": F.col("retry_count"),
+            "_exhausted": exhausted,
+            "_spread": spread.cast("int"),
+        }
     )
     stored = (
         dead_letters.where(F.col("iden_no").isNotNull() & F.col("event_id").isNotNull())
         .select(F.col("iden_no").alias("_s_iden_no"), F.col("event_id").alias("_s_event_id"))
         .distinct()
-        .withColumn("_s_exhausted", F.lit(True))
+        # Generated, not a literal, so it stays a join key.
+        .withColumn("_s_spread", F.explode(F.array(F.lit(0))))
     )
     cond = (
         (after["iden_no"] == stored["_s_iden_no"])
         & (after["event_id"] == stored["_s_event_id"])
-        & (after["_exhausted"] == stored["_s_exhausted"])
+        & (after["_spread"] == stored["_s_spread"])
+        & after["_exhausted"]
     )
     joined = after.join(stored, cond, "left")
     outcome = (
@@ -116,7 +131,7 @@ def request_transitions(
         .when(route == F.lit(MODE_CREATE), F.lit("published_create"))
         .when(route == F.lit(MODE_FORCE), F.lit("published_force_create"))
         .when(route == F.lit(MODE_REJECTED), F.lit("rejected"))
-        .when(F.col("_exhausted") & F.col("_s_exhausted").isNotNull(), F.lit("already_recorded"))
+        .when(F.col("_exhausted") & F.col("_s_spread").isNotNull(), F.lit("already_recorded"))
         .when(F.col("_exhausted"), F.lit("dead_lettered"))
         .otherwise(F.lit("untouched"))
     )
