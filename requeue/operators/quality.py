@@ -54,11 +54,21 @@ def queue_quality_flags(requests: DataFrame, settings: CycleSettings = DEFAULT_S
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") >= 2)
         .select(F.col("iden_no").alias("_r_iden_no"), F.col("event_id").alias("_r_event_id"))
+        # Generated, not a literal, so it stays a join key.
+        .withColumn("_r_spread", F.explode(F.array(F.lit(0))))
     )
-    cond = (requests["iden_no"] == repeated["_r_iden_no"]) & (
-        requests["event_id"] == repeated["_r_event_id"]
+    # Rows with a NULL key part match nothing; a hash of the row spreads them
+    # instead of sending every such row sharing the other part to one task.
+    spread = F.when(iden.isNotNull() & eid.isNotNull(), F.lit(0)).otherwise(
+        F.pmod(F.xxhash64(*[F.col(c) for c in requests.columns]), F.lit(settings.salt_buckets))
     )
-    joined = requests.join(repeated, cond, "left")
+    spread_requests = requests.withColumn("_spread", spread.cast("int"))
+    cond = (
+        (spread_requests["iden_no"] == repeated["_r_iden_no"])
+        & (spread_requests["event_id"] == repeated["_r_event_id"])
+        & (spread_requests["_spread"] == repeated["_r_spread"])
+    )
+    joined = spread_requests.join(repeated, cond, "left")
     status = F.col("profile_status")
     retry = F.col("retry_count")
     birth = F.col("birth_date")

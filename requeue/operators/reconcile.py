@@ -294,7 +294,7 @@ def dead_letter_recovery_by_month(
     """
     keys = dead_letters.groupBy("iden_no", "event_id").agg(F.min("created_at").alias("_first"))
     ids = profile_identifiers(profiles).withColumn("_has_profile", F.lit(True))
-    marked = keys.join(ids, keys["iden_no"] == ids[_PROFILE_KEY], "left")
+    marked = salted_identifier_join(keys, ids, _PROFILE_KEY, "left", settings)
     return (
         marked.withColumn("month", local_month_text(F.col("_first"), settings.zone))
         .groupBy("month")
