@@ -84,6 +84,37 @@ def salted_identifier_join(
     return salted_left.join(salted_right, cond, how).drop(_SALT, "_r_salt")
 
 
+def salting_candidates(
+    requests: DataFrame, settings: CycleSettings = DEFAULT_SETTINGS, min_share: float = 0.01
+) -> DataFrame:
+    """Identifiers holding at least ``min_share`` of the queue's rows, with
+    their row count, their share and whether joins on ``iden_no`` salt them.
+
+    Every join on the identifier hash-partitions the queue, so an unsalted
+    identifier's rows all go to one task; once its share is well above one
+    partition's worth it makes that task a straggler, and listing it in
+    ``CycleSettings.hot_identifiers`` spreads it over ``salt_buckets`` tasks.
+    The per-identifier count is a partial aggregation; only the queue's total
+    row count reaches the driver, to turn the share into a row threshold.
+    NULL identifiers are left out: they are always spread.
+    """
+    total = requests.count()
+    hot = list(settings.hot_identifiers)
+    salted = F.col("iden_no").isin(*hot) if hot else F.lit(False)
+    return (
+        requests.where(F.col("iden_no").isNotNull())
+        .groupBy("iden_no")
+        .agg(F.count(F.lit(1)).alias("queued_rows"))
+        .where(F.col("queued_rows") >= F.lit(min_share * total))
+        .select(
+            "iden_no",
+            "queued_rows",
+            (F.col("queued_rows") / F.lit(float(total))).alias("share"),
+            salted.alias("salted"),
+        )
+    )
+
+
 def flag_resolving(
     requests: DataFrame, profiles: DataFrame, settings: CycleSettings = DEFAULT_SETTINGS
 ) -> DataFrame:

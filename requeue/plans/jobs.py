@@ -246,6 +246,17 @@ def top_identifiers(
     return retry.top_pending_identifiers(due_requests(spark, tables_dir, now, settings), k, settings)
 
 
+def identifier_salting(
+    spark: SparkSession,
+    tables_dir: str,
+    settings: CycleSettings = DEFAULT_SETTINGS,
+    min_share: float = 0.01,
+) -> DataFrame:
+    """Identifiers large enough to skew the joins on ``iden_no``, and whether
+    they are salted."""
+    return reconcile.salting_candidates(TableSet(spark, tables_dir).requests(), settings, min_share)
+
+
 # --- events -----------------------------------------------------------------------
 
 
