@@ -26,15 +26,6 @@ LAWS = (
 )
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, columns, how: str) -> DataFrame:
-    renamed = right.withColumnsRenamed({c: f"_r_{c}" for c in columns})
-    cond = None
-    for c in columns:
-        part = left[c].eqNullSafe(renamed[f"_r_{c}"])
-        cond = part if cond is None else cond & part
-    return left.join(renamed, cond, how)
-
-
 def cycle_invariants(
     spark: SparkSession,
     before: DataFrame,
@@ -71,21 +62,21 @@ def cycle_invariants(
     ).first().asDict()
     n_messages = messages.count()
 
-    succ_b = before.groupBy(*KEY).agg(F.count(F.when(success, 1)).alias("sb"))
-    succ_a = after.groupBy(*KEY).agg(F.count(F.when(success, 1)).alias("sa"))
-    reverted = (
-        _null_safe_join(succ_b, succ_a, KEY, "left")
-        .where(F.coalesce("sa", F.lit(0)) < F.col("sb"))
-        .count()
-    )
+    def shrunk_groups(first: DataFrame, second: DataFrame, columns, weight) -> int:
+        """Groups of ``columns`` whose weighted row count is lower in ``second``
+        than in ``first``: one aggregation over both sides, signed +/-,
+        map-side combined, with NULLs grouped together."""
+        return (
+            first.select(*columns, weight.cast("bigint").alias("_d"))
+            .unionByName(second.select(*columns, (-weight).cast("bigint").alias("_d")))
+            .groupBy(*columns)
+            .agg(F.sum("_d").alias("_d"))
+            .where(F.col("_d") > 0)
+            .count()
+        )
 
-    rows_b = dead_letters_before.groupBy(*DEAD_LETTER_COLUMNS).agg(F.count(F.lit(1)).alias("nb"))
-    rows_a = dead_letters_after.groupBy(*DEAD_LETTER_COLUMNS).agg(F.count(F.lit(1)).alias("na"))
-    lost = (
-        _null_safe_join(rows_b, rows_a, DEAD_LETTER_COLUMNS, "left")
-        .where(F.coalesce("na", F.lit(0)) < F.col("nb"))
-        .count()
-    )
+    reverted = shrunk_groups(before, after, list(KEY), F.when(success, 1).otherwise(0))
+    lost = shrunk_groups(dead_letters_before, dead_letters_after, list(DEAD_LETTER_COLUMNS), F.lit(1))
 
     details = {
         "row_count_kept": abs(a["rows"] - b["rows"]),

@@ -263,3 +263,50 @@ def test_missing_copies_is_a_multiset_difference(spark):
     want = Counter(staged_rows) - Counter(stored_rows)
     assert got == want
     assert got[hot] == 2 * COPIES_PER_CHUNK + 2
+
+
+def test_invariants_report_broken_laws(spark, sf0001):
+    from requeue.operators import reconcile
+    from requeue.plans.invariants import cycle_invariants
+    from requeue.plans.jobs import run_one_cycle
+
+    now = DEFAULT_RUN_CLOCK
+    store, result = run_one_cycle(spark, sf0001, now)
+    t = TableSet(spark, sf0001)
+    after = store.snapshots.read(result.snapshot)
+    table = store.dead_letters.read()
+    success = F.col("profile_status") == "CREATION_SUCCESS"
+    reverted_keys = (
+        t.requests()
+        .where(success & F.col("iden_no").isNotNull() & F.col("event_id").isNotNull())
+        .select("iden_no", "event_id")
+        .distinct()
+        .orderBy("iden_no", "event_id")
+        .limit(3)
+    )
+    # Tamper with the committed outputs: three successful keys go back to
+    # pending, and every stored dead letter with a NULL identifier is dropped.
+    tampered_after = after.join(reverted_keys.withColumn("_hit", F.lit(True)), ["iden_no", "event_id"], "left")
+    tampered_after = tampered_after.withColumn(
+        "profile_status",
+        F.when(F.col("_hit"), F.lit("CREATION_PENDING")).otherwise(F.col("profile_status")),
+    ).drop("_hit")
+    dropped = t.dead_letters().where(F.col("iden_no").isNull())
+    laws = {
+        r["law"]: (r["holds"], r["detail"])
+        for r in cycle_invariants(
+            spark,
+            before=t.requests(),
+            resolved=reconcile.resolve(t.requests(), t.profiles(), now),
+            after=tampered_after,
+            dead_letters_before=t.dead_letters(),
+            dead_letters_after=table.where(F.col("iden_no").isNotNull()),
+            messages=store.outbox.read_run(result.run_id),
+        ).collect()
+    }
+    reverted = reverted_keys.count()
+    lost_groups = dropped.distinct().count()
+    assert laws["success_never_reverts"] == (reverted == 0, reverted)
+    assert laws["dead_letters_appended_only"] == (lost_groups == 0, lost_groups)
+    assert laws["row_count_kept"] == (True, 0)
+    assert reverted == 3 and lost_groups > 0
