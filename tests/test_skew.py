@@ -86,3 +86,32 @@ def test_null_identifiers_spread_over_tasks(spark, shuffled_joins):
     assert joined.count() == 2000
     assert joined.where(F.col("_key").isNotNull()).count() == 0
     assert tasks > 1
+
+
+def test_salting_candidates_on_built_rows(spark):
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    from requeue.operators.reconcile import salting_candidates
+    from requeue.schemas import QUEUE_SCHEMA
+
+    ids = ["hot"] * 10 + ["edge"] * 2 + ["small"] * 1 + [None] * 30 + [f"x{i}" for i in range(157)]
+    rows = [
+        (iden, f"e{i}", "EV", None, "ID", None, None, None, None, None, "CREATION_PENDING", 0, False, None)
+        for i, iden in enumerate(ids)
+    ]
+    queue = spark.createDataFrame(rows, QUEUE_SCHEMA)
+    settings = replace(DEFAULT_SETTINGS, hot_identifiers=("hot",))
+    got = {
+        r["iden_no"]: (r["queued_rows"], r["share"], r["salted"])
+        for r in salting_candidates(queue, settings, min_share=0.01).collect()
+    }
+    total = len(ids)
+    counts = Counter(i for i in ids if i is not None)
+    want = {
+        i: (n, n / total, i == "hot") for i, n in counts.items() if n >= 0.01 * total
+    }
+    assert got == want
+    assert set(got) == {"hot", "edge"}
+    assert queue.where(F.col("iden_no").isNull()).count() == 30
