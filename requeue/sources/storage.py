@@ -6,7 +6,6 @@ lists and marks folders on a local disk, HDFS or an object store.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,18 +34,6 @@ def list_children(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     return [(st.getPath().getName(), bool(st.isDirectory())) for st in fs.listStatus(hpath)]
 
 
-def has_data_files(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds at least one visible (non ``_``/``.``) file."""
-    fs, hpath = hadoop_path(spark, path)
-    if not fs.exists(hpath):
-        return False
-    if fs.isFile(hpath):
-        return True
-    return any(
-        not name.startswith(("_", ".")) for name, _ in list_children(spark, path)
-    )
-
-
 def touch(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small marker file, replacing one of the same name."""
     fs, hpath = hadoop_path(spark, path)
@@ -73,22 +60,15 @@ def shared_work_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Durable intermediate results go there so that they survive the loss of an
-    executor. Raises when the session names no such folder.
+    executor. A session that names none gets a folder in its warehouse, which
+    the driver and all executors share too.
     """
     sc = spark.sparkContext
-    checkpoint = sc.getCheckpointDir()
-    if not checkpoint:
-        checkpoint = sc.getConf().get("spark.checkpoint.dir", None)
-    if not checkpoint and sc.master.startswith("local"):
-        # A local session runs on one machine, so a private folder is shared
-        # by all of its executor threads.
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="requeue-"))
-        checkpoint = sc.getCheckpointDir()
-    if not checkpoint:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
-        )
-    return checkpoint.rstrip("/")
+    folder = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if not folder:
+        sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+        folder = sc.getCheckpointDir()
+    return folder.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
