@@ -89,7 +89,7 @@ def near_duplicates(
 
     def sets_of(ids: DataFrame) -> DataFrame:
         rows = rows_of(source, ids, "id")
-        return rows.mapInPandas(_token_sets(shingle_words), "id long, tokens array<long>").dropDuplicates(["id"])
+        return rows.mapInPandas(_token_sets(shingle_words), "id long, tokens array<long>")
 
     found = components_of_similar(signed, sets_of, percent).groupBy("id").agg(F.min("component").alias("component_id"))
     return signed.join(found, "id", "left").select(

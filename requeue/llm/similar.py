@@ -99,7 +99,7 @@ def _star_pairs(buckets: DataFrame, copies: DataFrame) -> DataFrame:
 def _compare(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """``(id, centre, linked, extra)`` from the full sets of both sides; extra
     holds the tokens that the centre lacks."""
-    ids = pairs.select("id").union(pairs.select("centre")).distinct()
+    ids = pairs.select("id").union(pairs.select("centre"))
     sets = sets_of(ids).checkpoint()
     both = pairs.join(sets, "id").join(
         sets.select(F.col("id").alias("centre"), F.col("tokens").alias("centre_tokens")), "centre"
@@ -118,8 +118,12 @@ def _alike(common: Column, union: Column, percent: int) -> Column:
 
 
 def rows_of(table: DataFrame, ids: DataFrame, column: str) -> DataFrame:
-    """Rows of ``table`` whose ``column`` is among ``ids.id``. The ids are counted
-    and broadcast only up to :data:`BROADCAST_IDS`; beyond it both sides shuffle."""
-    ids = ids.select(F.col("id").alias(column)).checkpoint()
-    small = ids.count() <= BROADCAST_IDS
-    return table.join(F.broadcast(ids) if small else ids, column, "left_semi")
+    """Rows of ``table`` whose ``column`` is among ``ids.id``."""
+    return table.join(bounded(ids.select(F.col("id").alias(column)).distinct()), column, "left_semi")
+
+
+def bounded(table: DataFrame) -> DataFrame:
+    """The stored table, marked for broadcast only if its counted rows are at most
+    :data:`BROADCAST_IDS`; beyond that a join with it shuffles both sides."""
+    table = table.checkpoint()
+    return F.broadcast(table) if table.count() <= BROADCAST_IDS else table
