@@ -31,11 +31,8 @@ def _lower_ascii(body: Column) -> Column:
     return F.translate(body, ascii_uppercase, ascii_lowercase)
 
 
-def _count_words(words: Column) -> Column:
-    ends = F.when(F.element_at(words, 1) == "", 1).otherwise(0) + F.when(
-        (F.size(words) > 1) & (F.element_at(words, -1) == ""), 1
-    ).otherwise(0)
-    return F.when(words.isNull(), 0).otherwise(F.size(words) - ends).cast("long")
+def _count_words(body: Column) -> Column:
+    return F.coalesce(F.regexp_count(body, F.lit(_GAP.replace("[", "[^", 1))), F.lit(0)).cast("long")
 
 
 def _small(table: DataFrame) -> DataFrame:
@@ -142,7 +139,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10, id_column
     hits = _small(words.join(found, "id", "full").join(close, "id", "full"))
     ids = F.concat_ws(",", F.coalesce("items", F.array().cast("array<string>")))
     return (
-        source.select("id", _count_words(_words(F.col("text"))).alias("n_words"))
+        source.select("id", _count_words(F.col("text")).alias("n_words"))
         .join(hits, "id", "left")
         .select(
             F.col("id").alias(id_column),
