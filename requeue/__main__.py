@@ -23,7 +23,6 @@ from datetime import datetime, timezone
 from requeue.plans import jobs
 from requeue.plans.runner import CycleStore, run_cycle, run_id_for
 from requeue.session import build_session
-from requeue.settings import DEFAULT_RUN_CLOCK
 from requeue.sources.tables import TRIGGER_TABLE, TableSet
 from requeue.streaming.triggered import TriggeredCycles
 
@@ -77,7 +76,7 @@ def main(argv=None) -> None:
             parser.error(f"unknown job {args.name}")
         kwargs = {}
         if "now" in inspect.signature(job).parameters:
-            kwargs["now"] = _clock(args.run_clock) if args.run_clock else DEFAULT_RUN_CLOCK
+            kwargs["now"] = _clock(args.run_clock)
         job(spark, args.tables, **kwargs).write.parquet(args.out)
 
 

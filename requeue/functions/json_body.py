@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -16,11 +17,54 @@ def _event_name_udf():
     def reject_constant(name):
         raise ValueError(f"not strict JSON: {name}")
 
+    token = re.compile(
+        r'''[ \t\n\r]*(?:([\[\]{}:,])|("(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*")'''
+        r'''|(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null))'''
+    )
+
+    def members_of(body):
+        # The string members of an object nested too deeply for the standard
+        # reader, which recurses; None if the body isn't one strict JSON object.
+        at, expect, stack, found, key = 0, "value", [], {}, None
+        while expect != "end":
+            part = token.match(body, at)
+            if not part:
+                return None
+            at, (sign, text, _) = part.end(), part.groups()
+            if expect in ("value", "value or ]") and sign in ("{", "["):
+                stack.append(sign)
+                expect = "key or }" if sign == "{" else "value or ]"
+            elif (expect in ("comma", "value or ]") and sign == "]" and stack[-1] == "[") or (
+                expect in ("comma", "key or }") and sign == "}" and stack[-1] == "{"
+            ):
+                stack.pop()
+                expect = "comma" if stack else "end"
+                if len(stack) == 1:
+                    found[key] = None
+            elif expect in ("value", "value or ]") and not sign:
+                if not stack:
+                    return None
+                if len(stack) == 1:
+                    found[key] = json.loads(text) if text else None
+                expect = "comma"
+            elif expect in ("key", "key or }") and text:
+                key = json.loads(text) if len(stack) == 1 else key
+                expect = "colon"
+            elif expect == "colon" and sign == ":":
+                expect = "value"
+            elif expect == "comma" and sign == ",":
+                expect = "key" if stack[-1] == "{" else "value"
+            else:
+                return None
+        return found if body[at:].strip(" \t\n\r") == "" and body.lstrip(" \t\n\r")[0] == "{" else None
+
     def event_name_of(body):
         # Strict JSON only: double quotes, one value, nothing after it, no NaN
-        # or Infinity. A repeated member keeps its last value, as json.loads does.
+        # or Infinity. Numbers may have any length, so they aren't converted. A repeated member keeps its last value, as json.loads does.
         try:
-            doc = json.loads(body, parse_constant=reject_constant)
+            doc = json.loads(body, parse_constant=reject_constant, parse_int=len)
+        except RecursionError:
+            doc = members_of(body)
         except ValueError:
             return None
         if not isinstance(doc, dict):

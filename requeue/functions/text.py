@@ -52,7 +52,7 @@ def normalized_identifier(col: Column) -> Column:
 
 # Printable ASCII: NFC leaves it alone, the only white space is the blank,
 # and upper-casing agrees between Python and the JVM.
-_PRINTABLE_ASCII = r"^[\x20-\x7e]*$"
+_PRINTABLE_ASCII = r"\A[\x20-\x7e]*\z"
 
 
 def with_normalized_identifier(df: DataFrame, col: str, out: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from requeue.functions.timetext import instant_lit, local_month_text
+from requeue.operators.reconcile import salted_identifier_join
 from requeue.operators.retry import is_exhausted
 from requeue.schemas import DEAD_LETTER_COLUMNS
 from requeue.settings import DEFAULT_SETTINGS, KEY, CycleSettings
@@ -70,10 +71,9 @@ def probe_dead_letters(dead_letters: DataFrame, exhausted: DataFrame) -> DataFra
     ids = exhausted.where(F.col("iden_no").isNotNull()).select("iden_no").distinct()
     events = exhausted.where(F.col("event_id").isNotNull()).select("event_id").distinct()
     stored = dead_letters.where(F.col("iden_no").isNotNull() & F.col("event_id").isNotNull())
+    ids = ids.withColumnRenamed("iden_no", "_exhausted_iden_no")
     return (
-        stored.select(*KEY)
-        .distinct()
-        .join(ids, "iden_no", "left_semi")
+        salted_identifier_join(stored.select(*KEY).distinct(), ids, "_exhausted_iden_no", "left_semi")
         .join(events, "event_id", "left_semi")
         .select(*KEY)
     )

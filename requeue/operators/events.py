@@ -162,11 +162,13 @@ def incomplete_force_requests(forced: DataFrame) -> DataFrame:
 def audit_sample(messages: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """A reproducible Bernoulli sample of messages for manual review.
 
-    Each row is kept when a seeded 64-bit hash of its content falls below
-    ``fraction``. The choice depends only on the row and the seed, never on
-    partitioning or on other rows, so reruns and retried tasks draw the same
-    sample.
+    Equal messages are counted and numbered, and each copy is kept when a seeded
+    64-bit hash of its content and number falls below ``fraction``. The choice
+    never depends on partitioning or row order, so reruns and retried tasks
+    draw the same sample.
     """
     scale = 1 << 40
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "event_id", "payload"), F.lit(scale))
-    return messages.where(bucket < F.lit(int(fraction * scale))).select("event_id", "payload")
+    copies = messages.groupBy("event_id", "payload").agg(F.count("*").alias("copies"))
+    numbered = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "event_id", "payload", "copy"), F.lit(scale))
+    return numbered.where(bucket < F.lit(int(fraction * scale))).select("event_id", "payload")

@@ -192,7 +192,8 @@ def merge_conflicts(requests: DataFrame, profiles: DataFrame) -> DataFrame:
 
     The number of source rows of a key is (request rows with that key) times
     (profile rows with its identifier). Both counts are aggregated before the
-    join, so a hot key never expands into its pairs.
+    join, so a hot key never expands into its pairs, and a hot identifier's keys
+    are spread over several tasks.
     """
     keyed = (
         requests.where(F.col("iden_no").isNotNull() & F.col("event_id").isNotNull())
@@ -201,11 +202,11 @@ def merge_conflicts(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     )
     per_id = (
         profiles.where(F.col("iden_no").isNotNull())
-        .groupBy("iden_no")
+        .groupBy(F.col("iden_no").alias(_PROFILE_KEY))
         .agg(F.count(F.lit(1)).alias("_profiles"))
     )
     return (
-        keyed.join(per_id, "iden_no")
+        salted_identifier_join(keyed, per_id, _PROFILE_KEY, "inner")
         .select("iden_no", "event_id", (F.col("_requests") * F.col("_profiles")).alias("n"))
         .where(F.col("n") > 1)
     )

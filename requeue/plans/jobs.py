@@ -37,6 +37,13 @@ def _resolved(spark: SparkSession, tables_dir: str, now: datetime, settings: Cyc
     return reconcile.resolve(t.requests(), t.profiles(), now, settings)
 
 
+def _pending(spark: SparkSession, tables_dir: str, now: datetime, settings: CycleSettings) -> DataFrame:
+    """The requests that stay pending after resolution or leave it now. Resolution only
+    ever sets the success status, so other rows are dropped before the join."""
+    t = TableSet(spark, tables_dir)
+    return reconcile.resolve(t.requests().where(retry.is_pending(settings)), t.profiles(), now, settings)
+
+
 def _frame(spark: SparkSession, tables_dir: str, now: datetime, settings: CycleSettings) -> DataFrame:
     t = TableSet(spark, tables_dir)
     return cycle.cycle_frame(t.requests(), t.profiles(), now, settings)
@@ -150,7 +157,7 @@ def due_requests(
     settings: CycleSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Requests still waiting and within the retry limit, after resolution."""
-    return retry.select_due(_resolved(spark, tables_dir, now, settings), settings)
+    return retry.select_due(_pending(spark, tables_dir, now, settings), settings)
 
 
 def retry_routes(
@@ -173,7 +180,7 @@ def event_modes(
     settings: CycleSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Event shape of each retryable request."""
-    resolved = _resolved(spark, tables_dir, now, settings)
+    resolved = _pending(spark, tables_dir, now, settings)
     retryable = resolved.where(retry.is_retryable(settings))
     return retry.route_by_mode(retryable).select("iden_no", "event_id", "retry_count", "force_create", "mode")
 
@@ -267,7 +274,7 @@ def plain_events(
     settings: CycleSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """``profile.create`` events of this cycle, flattened."""
-    resolved = _resolved(spark, tables_dir, now, settings)
+    resolved = _pending(spark, tables_dir, now, settings)
     return events.create_events(events.plain_requests(resolved, settings), now, settings)
 
 
@@ -278,7 +285,7 @@ def forced_events(
     settings: CycleSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """``profile.force_create`` events of this cycle, flattened."""
-    resolved = _resolved(spark, tables_dir, now, settings)
+    resolved = _pending(spark, tables_dir, now, settings)
     return events.force_create_events(events.forced_requests(resolved, settings), now, settings)
 
 
@@ -289,7 +296,7 @@ def cycle_messages(
     settings: CycleSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """The UTF-8 JSON messages this cycle publishes."""
-    return events.event_messages(_resolved(spark, tables_dir, now, settings), now, settings)
+    return events.event_messages(_pending(spark, tables_dir, now, settings), now, settings)
 
 
 def oversized_messages(
@@ -300,7 +307,7 @@ def oversized_messages(
     settings: CycleSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Messages longer than ``limit_bytes`` bytes."""
-    return events.oversize_messages(_resolved(spark, tables_dir, now, settings), now, limit_bytes, settings)
+    return events.oversize_messages(_pending(spark, tables_dir, now, settings), now, limit_bytes, settings)
 
 
 def incomplete_forced_requests(
@@ -310,7 +317,7 @@ def incomplete_forced_requests(
     settings: CycleSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Forced requests that would be sent with blank personal fields."""
-    resolved = _resolved(spark, tables_dir, now, settings)
+    resolved = _pending(spark, tables_dir, now, settings)
     return events.incomplete_force_requests(events.forced_requests(resolved, settings))
 
 
@@ -344,7 +351,7 @@ def exhausted_dead_letter_rows(
     settings: CycleSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """A dead-letter record for every exhausted request of this cycle."""
-    resolved = _resolved(spark, tables_dir, now, settings)
+    resolved = _pending(spark, tables_dir, now, settings)
     return dl.dead_letter_rows(dl.exhausted_requests(resolved, settings), now, settings)
 
 

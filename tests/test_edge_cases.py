@@ -12,6 +12,8 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from requeue.functions.text import with_normalized_identifier
+from requeue.operators.events import audit_sample
 from requeue.operators.dead_letters import probe_dead_letters, exhausted_requests
 from requeue.operators.events import event_messages
 from requeue.operators.reconcile import merge_conflicts, resolve
@@ -182,3 +184,14 @@ def test_strict_resolution_refuses_conflicts(spark, tmp_path):
     _profiles(spark, extra=["A"]).write.parquet(str(tables / "known_profiles.parquet"))
     with pytest.raises(MergeConflictError, match="3 request keys"):
         strictly_resolved_requests(spark, str(tables), T)
+
+
+def test_equal_messages_are_sampled_one_by_one(spark):
+    rows = spark.range(20_000).selectExpr("cast(id % 10 as string) event_id", "'same' payload")
+    kept = audit_sample(rows, fraction=0.3).count()
+    assert 5600 < kept < 6400
+
+
+def test_normalised_identifier_loses_a_final_newline(spark):
+    rows = spark.createDataFrame([("ab1\n",), ("\tab1 ",), (" ab1",)], "iden_no string")
+    assert {r.norm for r in with_normalized_identifier(rows, "iden_no", "norm").collect()} == {"AB1"}

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from requeue.functions.json_body import trigger_event_name
 from requeue.operators.triggers import accept_triggers, repeated_trigger_runs, trigger_event_names
 from requeue.plans import jobs
 from requeue.streaming import jobs as stream_jobs
@@ -115,3 +116,19 @@ def test_day_counts_stream_equals_batch(spark, sf0001):
     assert streamed == batch
     log = pd.read_parquet(f"{sf0001}/cycle_triggers.parquet")
     assert sum(r[3] for r in streamed) == len(log)
+
+
+def test_long_numbers_and_deep_nesting_are_read(spark):
+    # Made-up bodies at sizes that Python's own JSON reader refuses.
+    deep = '{"a":' * 100_000 + "1" + "}" * 100_000
+    bodies = [
+        '{"event_name":"COMPAREGRADE","n":' + "7" * 5000 + "}",
+        '{"event_name":"COMPAREGRADE","n":' + deep + "}",
+        '{"event_name":"first","n":' + deep + ',"event_name":"COMPAREGRADE"} ',
+        "[" * 100_000,
+        '{"event_name":"COMPAREGRADE","n":' + deep + "}x",
+        '{"event_name":"COMPAREGRADE","n":' + deep,
+    ]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "i int, body string")
+    found = dict(rows.select("i", trigger_event_name(F.col("body"))).collect())
+    assert found == {**dict.fromkeys(range(3), "COMPAREGRADE"), **dict.fromkeys(range(3, 6))}
