@@ -176,9 +176,12 @@ def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quality score for every document; rows whose ``crc32(doc_id) mod 5`` is 0
     are held out from the fit."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "quality")
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "quality").where("quality in (0, 1)")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
-    model = fit(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    # Labels are drawn first: about FIT_DOCUMENTS of them are broadcast, and no text is shuffled.
+    known = labels.where(~held_out)
+    drawn = known.sample(min(1.0, FIT_DOCUMENTS / max(known.count(), 1)), seed=7)
+    model = fit(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
     return score_documents(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
