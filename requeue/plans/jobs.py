@@ -1,7 +1,8 @@
 """Jobs over a folder of input tables, each a function of (spark, tables_dir).
 
 ``tables_dir`` holds ``profile_requests.parquet``, ``known_profiles.parquet``,
-``dead_letters.parquet`` and ``cycle_triggers.parquet``. Jobs that only read
+``dead_letters.parquet``, ``cycle_triggers.parquet`` and, for intake,
+``request_arrivals.parquet``. Jobs that only read
 return a lazy DataFrame. Jobs that write (a cycle, a compaction, dead-letter
 appends) work in a fresh folder under the session's ``spark.checkpoint.dir``,
 never on the input, and return the rows they committed, read back.
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 
 from requeue.functions.timetext import local_iso_text
 from requeue.operators import dead_letters as dl
-from requeue.operators import events, quality, reconcile, retry, sketches, triggers
+from requeue.operators import events, intake, quality, reconcile, retry, sketches, triggers
 from requeue.plans import cycle, invariants
+from requeue.plans.intake import RequestIntake
 from requeue.plans.runner import CycleStore, run_cycle, run_cycles, run_id_for
 from requeue.schemas import DEAD_LETTER_SCHEMA, QUEUE_COLUMNS
 from requeue.settings import DEFAULT_RUN_CLOCK, DEFAULT_SETTINGS, CycleSettings
@@ -586,6 +588,29 @@ def committed_snapshot(
     return store.snapshots.read(again.snapshot)
 
 
+def queue_with_arrivals(
+    spark: SparkSession, tables_dir: str, settings: CycleSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The queue after every delivered request was taken in once."""
+    t = TableSet(spark, tables_dir)
+    store = CycleStore(spark, new_work_dir(spark, "intake"))
+    snapshot = RequestIntake(store, t.requests(), settings).take_in(t.arrivals(), "intake")
+    return t.requests() if snapshot is None else store.snapshots.read(snapshot)
+
+
+def redriven_queue(
+    spark: SparkSession,
+    tables_dir: str,
+    now: datetime = DEFAULT_RUN_CLOCK,
+    settings: CycleSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """The queue after dead-lettered requests without a profile got a fresh set of attempts."""
+    t = TableSet(spark, tables_dir)
+    snapshots = QueueSnapshots(spark, f"{new_work_dir(spark, 'redrive')}/queue")
+    queue = intake.redrive(t.requests(), t.dead_letters(), t.profiles(), now, settings)
+    return snapshots.read(snapshots.commit(queue, run_id_for(now, "redrive")))
+
+
 def cycle_outcome_counts(
     spark: SparkSession,
     tables_dir: str,

@@ -158,14 +158,13 @@ def _append_staged(table: DeadLetterTable, staged: DataFrame, fresh: bool) -> No
 
 
 def _next_run_seq(store: CycleStore) -> int:
-    """One more than the run sequence of the newest committed run."""
-    latest = store.snapshots.latest()
-    if latest is None:
-        return 1
-    previous = store.report(latest.run_id)
-    if previous and "run_seq" in previous:
-        return int(previous["run_seq"]) + 1
-    return len(store.snapshots.committed()) + 1
+    """One more than the run sequence of the newest committed cycle; snapshots of
+    intakes carry no report and are passed over."""
+    for snap in reversed(store.snapshots.committed()):
+        previous = store.report(snap.run_id)
+        if previous and "run_seq" in previous:
+            return int(previous["run_seq"]) + 1
+    return 1
 
 
 def _deliver_outbox(spark: SparkSession, store: CycleStore, run_id: str, client_factory) -> int:

@@ -59,6 +59,15 @@ DEAD_LETTER_SCHEMA = T.StructType(
 )
 DEAD_LETTER_COLUMNS = tuple(DEAD_LETTER_SCHEMA.fieldNames())
 
+# Deliveries of new requests: an id, an instant, then the request itself.
+ARRIVAL_SCHEMA = T.StructType(
+    [
+        T.StructField("arrival_id", T.LongType()),
+        T.StructField("arrived_at", T.TimestampType()),
+        *[f for f in QUEUE_SCHEMA.fields if f.name not in ("profile_status", "retry_count", "updated_at")],
+    ]
+)
+
 # Bodies posted to start a cycle.
 TRIGGER_SCHEMA = T.StructType(
     [

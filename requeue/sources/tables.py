@@ -11,12 +11,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from requeue.schemas import DEAD_LETTER_SCHEMA, PROFILE_SCHEMA, QUEUE_SCHEMA, TRIGGER_SCHEMA
+from requeue.schemas import ARRIVAL_SCHEMA, DEAD_LETTER_SCHEMA, PROFILE_SCHEMA, QUEUE_SCHEMA, TRIGGER_SCHEMA
 
 QUEUE_TABLE = "profile_requests"
 PROFILE_TABLE = "known_profiles"
 DEAD_LETTER_TABLE = "dead_letters"
 TRIGGER_TABLE = "cycle_triggers"
+ARRIVAL_TABLE = "request_arrivals"
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
@@ -39,9 +40,14 @@ def read_triggers(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TRIGGER_SCHEMA).parquet(path)
 
 
+def read_arrivals(spark: SparkSession, path: str) -> DataFrame:
+    """The deliveries of new requests."""
+    return spark.read.schema(ARRIVAL_SCHEMA).parquet(path)
+
+
 @dataclass(frozen=True)
 class TableSet:
-    """The four input tables of a cycle, stored side by side under one folder
+    """The input tables of a cycle, stored side by side under one folder
     as ``<name>.parquet``."""
 
     spark: SparkSession
@@ -61,3 +67,6 @@ class TableSet:
 
     def triggers(self) -> DataFrame:
         return read_triggers(self.spark, self.path(TRIGGER_TABLE))
+
+    def arrivals(self) -> DataFrame:
+        return read_arrivals(self.spark, self.path(ARRIVAL_TABLE))

@@ -13,7 +13,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("profile_requests", "known_profiles", "dead_letters", "cycle_triggers")
+TABLES = ("profile_requests", "known_profiles", "dead_letters", "cycle_triggers", "request_arrivals")
 SQL_DIR = Path(__file__).resolve().parent.parent / "requeue" / "plans" / "sql"
 
 
