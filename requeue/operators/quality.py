@@ -10,6 +10,8 @@ from requeue.operators.dead_letters import rows_of_repeated_keys
 from requeue.schemas import QUEUE_COLUMNS
 from requeue.settings import DEFAULT_SETTINGS, KEY, CycleSettings
 
+# The columns that the flags look at; the scan reads no others.
+_CHECKED = ("iden_no", "event_id", "profile_status", "retry_count", "force_create", "birth_date")
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -60,7 +62,7 @@ def queue_quality_flags(requests: DataFrame, settings: CycleSettings = DEFAULT_S
     # Rows with a NULL key part match nothing; a hash of the row spreads them
     # instead of sending every such row sharing the other part to one task.
     spread = F.when(iden.isNotNull() & eid.isNotNull(), F.lit(0)).otherwise(
-        F.pmod(F.xxhash64(*[F.col(c) for c in requests.columns]), F.lit(settings.salt_buckets))
+        F.pmod(F.xxhash64(*_CHECKED), F.lit(settings.salt_buckets))
     )
     spread_requests = requests.withColumn("_spread", spread.cast("int"))
     cond = (

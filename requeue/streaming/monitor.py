@@ -3,8 +3,9 @@
 The aggregation keeps one state row per day in the checkpointed state store;
 there is no watermark, so a body whose ts is days older than the ones before
 it still counts in its own day. Each micro-batch writes the complete result to
-a folder named by its batch id; readers take the newest complete one. A
-restarted query resumes from its checkpoint and never counts a row twice.
+the next numbered folder; readers take the newest complete one. A restarted query
+resumes from its checkpoint; a batch that it replays is written again in full, so
+no row counts twice.
 """
 
 from __future__ import annotations
@@ -15,10 +16,18 @@ from pyspark.sql.streaming import StreamingQuery
 from requeue.operators.triggers import trigger_counts_by_day
 from requeue.schemas import TRIGGER_SCHEMA
 from requeue.settings import DEFAULT_SETTINGS, CycleSettings
-from requeue.sources.storage import committed_attempt, list_children, write_once
+from requeue.sources.storage import exists, list_children
 from requeue.streaming.sources import read_stream
 
 
+_RESULT = "result-"
+
+
+def _results(spark: SparkSession, output: str) -> list[str]:
+    """Names of the result folders, finished or not, oldest first."""
+    return sorted(name for name, is_dir in list_children(spark, output) if is_dir and name.startswith(_RESULT))
+
+
 def start_trigger_day_counts(
     spark: SparkSession,
     trigger_path: str,
@@ -31,7 +40,9 @@ def start_trigger_day_counts(
     counts = trigger_counts_by_day(read_stream(spark, trigger_path, TRIGGER_SCHEMA, max_files_per_trigger), settings)
 
     def write_epoch(batch: DataFrame, batch_id: int) -> None:
-        write_once(spark, batch, f"{output}/batch={batch_id:010d}")
+        done = _results(spark, output)
+        place = int(done[-1].removeprefix(_RESULT)) + 1 if done else 0
+        batch.write.parquet(f"{output}/{_RESULT}{place:010d}")
 
     return (
         counts.writeStream.outputMode("complete")
@@ -44,9 +55,7 @@ def start_trigger_day_counts(
 
 def read_trigger_day_counts(spark: SparkSession, output: str) -> DataFrame:
     """The newest complete result written by :func:`start_trigger_day_counts`."""
-    batches = sorted(name for name, is_dir in list_children(spark, output) if is_dir and name.startswith("batch="))
-    for name in reversed(batches):
-        path = committed_attempt(spark, f"{output}/{name}")
-        if path is not None:
-            return spark.read.parquet(path)
+    for name in reversed(_results(spark, output)):
+        if exists(spark, f"{output}/{name}/_SUCCESS"):
+            return spark.read.parquet(f"{output}/{name}")
     raise FileNotFoundError(f"no complete result under {output}")

@@ -2,7 +2,7 @@
 
 Each micro-batch of profile rows resolves the current queue snapshot against
 the batch's distinct identifiers and commits the result as the next snapshot,
-with ``profiles-<batch id>`` as run id. A request resolves as soon as any
+with the stream's own id and the batch number in its run id. A request resolves as soon as any
 profile with its identifier has been seen, so the final queue does not depend
 on arrival order or batch sizes; a replayed batch whose snapshot is already
 committed is skipped. The stamp is the batch's processing instant plus the
@@ -38,7 +38,9 @@ def start_profile_arrival(
     """Start resolving the queue from every profile file available now."""
 
     def resolve_batch(batch: DataFrame, batch_id: int) -> None:
-        run_id = f"profiles-{batch_id}"
+        # The stream's id is kept in its checkpoint, so a new checkpoint starts new run ids.
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        run_id = f"profiles-{stream_id}-{batch_id}"
         if snapshots.find(run_id) is not None:
             return
         latest = snapshots.latest()

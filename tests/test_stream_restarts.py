@@ -57,3 +57,41 @@ def test_profile_arrival_resume(spark, sf0001, tmp_path):
     assert half.where(F.col("profile_status") == "CREATION_SUCCESS").count() <= full.where(
         F.col("profile_status") == "CREATION_SUCCESS"
     ).count()
+
+
+def test_new_checkpoints_read_everything_again(spark, sf0001, tmp_path):
+    t = TableSet(spark, sf0001)
+    half = t.profiles().where(F.col("profile_id") % 2 == 0)
+    half.write.parquet(str(tmp_path / "profiles" / "a"))
+    t.profiles().where(F.col("profile_id") % 2 == 1).write.parquet(str(tmp_path / "later" / "a"))
+    snaps = QueueSnapshots(spark, str(tmp_path / "queue"))
+    for folder in ("profiles", "later"):
+        start_profile_arrival(
+            spark, str(tmp_path / folder / "*"), t.requests(), snaps, str(tmp_path / f"ck-{folder}")
+        ).awaitTermination()
+    want = resolve(t.requests(), t.profiles(), DEFAULT_RUN_CLOCK).drop("updated_at")
+    assert _rows(snaps.read_latest().drop("updated_at")) == _rows(want)
+
+    t.triggers().write.parquet(str(tmp_path / "triggers" / "a"))
+    for checkpoint in ("first", "second"):
+        start_trigger_day_counts(
+            spark, str(tmp_path / "triggers" / "*"), str(tmp_path / "out"), str(tmp_path / checkpoint)
+        ).awaitTermination()
+        assert _rows(read_trigger_day_counts(spark, str(tmp_path / "out"))) == _rows(trigger_counts_by_day(t.triggers()))
+
+
+def test_batch_written_but_not_committed_is_replayed(spark, sf0001, tmp_path):
+    log = TableSet(spark, sf0001).triggers()
+    log.write.parquet(str(tmp_path / "triggers" / "a"))
+
+    def run():
+        start_trigger_day_counts(
+            spark, str(tmp_path / "triggers" / "*"), str(tmp_path / "out"), str(tmp_path / "ck")
+        ).awaitTermination()
+        return _rows(read_trigger_day_counts(spark, str(tmp_path / "out")))
+
+    want = run()
+    # A stop after the write and before the commit leaves the batch without its commit entry.
+    for entry in (tmp_path / "ck" / "commits").iterdir():
+        entry.unlink()
+    assert run() == want == _rows(trigger_counts_by_day(log))
