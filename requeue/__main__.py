@@ -1,13 +1,15 @@
 """Command line: run a cycle, the trigger stream, or any report job.
 
-    python -m requeue cycle   --tables DIR --state DIR [--dead-letters DIR] [--run-clock ISO] [--run-id ID]
-    python -m requeue stream  --tables DIR --state DIR --checkpoint DIR [--dead-letters DIR]
+    python -m requeue cycle   --tables DIR --state DIR [--dead-letters DIR] [--run-clock ISO] [--run-id ID] [--live]
+    python -m requeue stream  --tables DIR --state DIR --checkpoint DIR [--dead-letters DIR] [--live]
     python -m requeue report  NAME --tables DIR --out DIR [--run-clock ISO]
 
 ``cycle`` runs one durable cycle on the newest committed queue under
 ``--state`` (the input queue for the first one) and prints its report.
 ``stream`` runs one cycle per accepted trigger found in the trigger log.
-``report`` runs a job of :mod:`requeue.plans.jobs` and writes its rows as
+With ``--live`` both first take the requests of ``request_arrivals`` that were
+delivered by the run's clock into the queue, each once; the stream's cycles then
+also see only the profiles created by then. ``report`` runs a job of :mod:`requeue.plans.jobs` and writes its rows as
 Parquet to ``--out``. Submit with ``spark-submit -m requeue`` or run under a
 local Python with PySpark installed; ``spark.checkpoint.dir`` should name a
 folder shared by the executors.
@@ -20,7 +22,11 @@ import inspect
 import json
 from datetime import datetime, timezone
 
+from pyspark.sql import functions as F
+
+from requeue.functions.timetext import instant_lit
 from requeue.plans import jobs
+from requeue.plans.intake import RequestIntake
 from requeue.plans.runner import CycleStore, run_cycle, run_id_for
 from requeue.session import build_session
 from requeue.sources.tables import TRIGGER_TABLE, TableSet
@@ -43,11 +49,13 @@ def main(argv=None) -> None:
     cycle.add_argument("--run-clock")
     cycle.add_argument("--run-id")
     cycle.add_argument("--dead-letters", help="location of the dead-letter table")
+    cycle.add_argument("--live", action="store_true", help="take in delivered requests first")
     stream = sub.add_parser("stream", help="run one cycle per accepted trigger")
     stream.add_argument("--tables", required=True)
     stream.add_argument("--state", required=True)
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--dead-letters", help="location of the dead-letter table")
+    stream.add_argument("--live", action="store_true", help="take in delivered requests before each cycle")
     report = sub.add_parser("report", help="run a report job and write its rows")
     report.add_argument("name")
     report.add_argument("--tables", required=True)
@@ -60,13 +68,20 @@ def main(argv=None) -> None:
     if args.command == "cycle":
         now = _clock(args.run_clock)
         store = CycleStore(spark, args.state, dead_letter_location=args.dead_letters)
+        run_id = args.run_id or run_id_for(now)
+        if args.live and store.snapshots.find(run_id) is None:
+            delivered = tables.arrivals().where(F.col("arrived_at") <= instant_lit(now))
+            RequestIntake(store, tables.requests()).take_in(delivered, f"intake-{run_id}")
         latest = store.snapshots.latest()
         queue = tables.requests() if latest is None else store.snapshots.read(latest)
-        result = run_cycle(spark, queue, tables.profiles(), store, args.run_id or run_id_for(now), now)
+        result = run_cycle(spark, queue, tables.profiles(), store, run_id, now)
         print(json.dumps({"snapshot": result.snapshot.path, "skipped": result.skipped, **result.report}))
     elif args.command == "stream":
         store = CycleStore(spark, args.state, dead_letter_location=args.dead_letters)
-        cycles = TriggeredCycles(spark, tables.requests(), tables.profiles(), store)
+        arrivals = tables.arrivals() if args.live else None
+        cycles = TriggeredCycles(
+            spark, tables.requests(), tables.profiles(), store, arrivals=arrivals, dated_profiles=args.live
+        )
         cycles.start(tables.path(TRIGGER_TABLE), args.checkpoint).awaitTermination()
         latest = store.snapshots.latest()
         print(json.dumps({"snapshot": latest.path if latest else None}))
