@@ -32,6 +32,38 @@ def components_of_similar(signed: DataFrame, sets_of: Callable[[DataFrame], Data
     smallest id. Rows with a NULL id are left out.
     """
     known = signed.where(F.col("id").isNotNull() & (F.size("bands") > 0))
+    classes, links = _linked_classes(known, sets_of, percent)
+    # An id that occurs on several rows ties their classes together.
+    shared = (
+        known.groupBy("id")
+        .agg(F.count("*").alias("n"))
+        .where("n > 1")
+        .join(known.select("id", "d1", "d2"), "id")
+        .join(classes.select("d1", "d2", "rep"), ["d1", "d2"])
+        .select("id", F.col("rep").alias("centre"))
+    )
+    found = _class_components(classes, links.unionByName(shared))
+    return known.select("id", "d1", "d2").join(found, ["d1", "d2"]).select("id", "component")
+
+
+def components_of_sets(signed: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """``(d1, d2, component)``: like :func:`components_of_similar`, with one row per
+    distinct set instead of one per id. Ids must be unique, or repeat with equal sets."""
+    known = signed.where(F.col("id").isNotNull() & (F.size("bands") > 0))
+    return _class_components(*_linked_classes(known, sets_of, percent))
+
+
+def _class_components(classes: DataFrame, links: DataFrame) -> DataFrame:
+    found = connected_components(links, "id", "centre").checkpoint()
+    return classes.join(found.withColumnRenamed("node", "rep"), "rep", "left").select(
+        "d1", "d2", F.coalesce("component", "rep").alias("component")
+    )
+
+
+def _linked_classes(
+    known: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int
+) -> tuple[DataFrame, DataFrame]:
+    """Classes of equal sets, each with a representative, and the links between those."""
     classes = (
         known.groupBy("d1", "d2")
         .agg(F.min(F.struct("id", "bands")).alias("first"), F.count("*").alias("members"))
@@ -40,30 +72,14 @@ def components_of_similar(signed: DataFrame, sets_of: Callable[[DataFrame], Data
     )
     buckets = classes.select(F.col("rep").alias("id"), F.explode("bands").alias("key"))
     copies = classes.select(F.col("rep").alias("id"), "members")
-    links = None
+    links = compared = None
     for _ in range(PASSES):
+        if compared is not None:
+            buckets = _open_buckets(compared).checkpoint()
         compared = _compare(_star_pairs(buckets, copies), sets_of, percent)
         found = compared.where("linked").select("id", "centre")
         links = found if links is None else links.unionByName(found)
-        buckets = _open_buckets(compared)
-    # An id that occurs on several rows ties their classes together.
-    shared = (
-        known.groupBy("id")
-        .agg(F.count("*").alias("n"))
-        .where("n > 1")
-        .join(known.select("id", "d1", "d2"), "id")
-        .join(classes.select("d1", "d2", "rep"), ["d1", "d2"])
-        .select("id", F.col("rep").alias("centre"))
-    )
-    found = connected_components(
-        links.unionByName(shared), "id", "centre"
-    ).checkpoint()
-    return (
-        known.select("id", "d1", "d2")
-        .join(classes.select("d1", "d2", "rep"), ["d1", "d2"])
-        .join(found.withColumnRenamed("node", "rep"), "rep", "left")
-        .select("id", F.coalesce("component", "rep").alias("component"))
-    )
+    return classes, links
 
 
 def _open_buckets(compared: DataFrame) -> DataFrame:
