@@ -1,11 +1,12 @@
-"""Link near-equal token sets through shared bucket keys, without listing pairs.
+"""Link near-equal token sets through shared bucket keys, without listing all pairs.
 
 Input is one row per set: an id, two digests of the set and an array of bucket
-keys (bands of a MinHash signature). Equal sets become one class. In each
-bucket only the most central member is compared with the rest, so work is linear
-in the bucket, however many copies it holds. A member that its centre doesn't
-match can only match another one that shares tokens the centre lacks; those
-tokens form the buckets of a second pass.
+keys (bands of a MinHash signature). Equal sets become one class. Each bucket
+compares its most central member with the rest. Members of buckets that still hold
+several components then meet again by their rarest tokens: alike sets must share one
+among those. Members outside the largest component of such a token become centres in
+turn until each token's holders are compared or connected, so no link is lost, and
+sets that only have a common passage are never compared.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from requeue.llm.components import connected_components
 
 #: Ids broadcast to a scan at most; their number is counted first.
 BROADCAST_IDS = 1_000_000
-PASSES = 2
+#: Holders of a token that aren't connected yet get this many times more centres in each round.
+GROWTH = 4
 
 
 def components_of_similar(signed: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
@@ -27,12 +29,12 @@ def components_of_similar(signed: DataFrame, sets_of: Callable[[DataFrame], Data
 
     ``signed`` has ``id, d1, d2, bands`` and should be checkpointed.
     ``sets_of(ids)`` returns ``(id, tokens)`` for those ids, tokens an array of
-    distinct longs. Two sets are linked when
+    distinct longs. Two sets that share a bucket are linked when
     ``100 * |intersection| >= percent * |union|``. A component is named by its
     smallest id. Rows with a NULL id are left out.
     """
     known = signed.where(F.col("id").isNotNull() & (F.size("bands") > 0))
-    classes, links = _linked_classes(known, sets_of, percent)
+    classes = _classes(known)
     # An id that occurs on several rows ties their classes together.
     shared = (
         known.groupBy("id")
@@ -42,91 +44,138 @@ def components_of_similar(signed: DataFrame, sets_of: Callable[[DataFrame], Data
         .join(classes.select("d1", "d2", "rep"), ["d1", "d2"])
         .select("id", F.col("rep").alias("centre"))
     )
-    found = _class_components(classes, links.unionByName(shared))
+    found = _class_components(classes, sets_of, percent, shared)
     return known.select("id", "d1", "d2").join(found, ["d1", "d2"]).select("id", "component")
 
 
 def components_of_sets(signed: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """``(d1, d2, component)``: like :func:`components_of_similar`, with one row per
     distinct set instead of one per id. Ids must be unique, or repeat with equal sets."""
-    known = signed.where(F.col("id").isNotNull() & (F.size("bands") > 0))
-    return _class_components(*_linked_classes(known, sets_of, percent))
+    return _class_components(_classes(signed.where(F.col("id").isNotNull() & (F.size("bands") > 0))), sets_of, percent)
 
 
-def _class_components(classes: DataFrame, links: DataFrame) -> DataFrame:
-    found = connected_components(links, "id", "centre").checkpoint()
-    return classes.join(found.withColumnRenamed("node", "rep"), "rep", "left").select(
-        "d1", "d2", F.coalesce("component", "rep").alias("component")
-    )
-
-
-def _linked_classes(
-    known: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int
-) -> tuple[DataFrame, DataFrame]:
-    """Classes of equal sets, each with a representative, and the links between those."""
-    classes = (
+def _classes(known: DataFrame) -> DataFrame:
+    """Classes of equal sets, each with a representative."""
+    return (
         known.groupBy("d1", "d2")
         .agg(F.min(F.struct("id", "bands")).alias("first"), F.count("*").alias("members"))
         .select("d1", "d2", F.col("first.id").alias("rep"), F.col("first.bands").alias("bands"), "members")
         .checkpoint()
     )
-    buckets = classes.select(F.col("rep").alias("id"), F.explode("bands").alias("key"))
-    copies = classes.select(F.col("rep").alias("id"), "members")
-    links = compared = None
-    for _ in range(PASSES):
-        if compared is not None:
-            buckets = _open_buckets(compared).checkpoint()
-        compared = _compare(_star_pairs(buckets, copies), sets_of, percent)
-        found = compared.where("linked").select("id", "centre")
-        links = found if links is None else links.unionByName(found)
-    return classes, links
-
-
-def _open_buckets(compared: DataFrame) -> DataFrame:
-    """``(id, key)``: members that share a token their centre lacks, for each such
-    token that a member without a link to the centre holds."""
-    missed = compared.groupBy("centre").agg(F.bool_and("linked").alias("settled")).where("not settled")
-    extras = (
-        compared.join(missed.select("centre"), "centre")
-        .select("id", "linked", F.explode("extra").alias("token"), "centre")
-        .select("id", "linked", F.col("token").alias("key"))
+
+
+def _class_components(
+    classes: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int, links: DataFrame | None = None
+) -> DataFrame:
+    """Components over ``links`` and all links found in buckets."""
+    buckets = _ranked_buckets(classes)
+    pairs, _ = _next_pairs(buckets, 1)
+    new = _links(pairs, sets_of(_ends(pairs)).checkpoint(), percent)
+    found = connected_components(new if links is None else new.unionByName(links), "id", "centre").checkpoint()
+    members = _open_buckets(buckets, found).select("id", "component", "rank").distinct().checkpoint()
+    if not members.isEmpty():
+        sets = sets_of(members.select("id")).checkpoint()
+        buckets, centres = _open_buckets(_rare_token_buckets(members, sets, percent), found), 1
+        while not buckets.isEmpty():
+            pairs, buckets = _next_pairs(buckets, centres)
+            new = _links(pairs, sets, percent)
+            if not new.isEmpty():
+                known = found.select(F.col("node").alias("id"), F.col("component").alias("centre"))
+                found = connected_components(new.unionByName(known), "id", "centre").checkpoint()
+            buckets = _open_buckets(buckets, found)
+            centres *= GROWTH
+    return classes.join(found.withColumnRenamed("node", "rep"), "rep", "left").select(
+        "d1", "d2", F.coalesce("component", "rep").alias("component")
     )
-    unsettled = extras.groupBy("key").agg(F.bool_and("linked").alias("settled")).where("not settled")
-    return extras.join(unsettled.select("key"), "key").select("id", "key").distinct()
 
 
-def _star_pairs(buckets: DataFrame, copies: DataFrame) -> DataFrame:
-    """``(id, centre)``: each member of a bucket with the bucket's centre, the
-    member that shares the most bucket places with others; among those, the one
-    with the most equal copies."""
+def _ranked_buckets(classes: DataFrame) -> DataFrame:
+    """``(key, id, component, rank)`` for buckets of two members or more. The member that
+    shares the most bucket places with others ranks highest; among those, the one with
+    the most equal copies."""
+    buckets = classes.select(F.col("rep").alias("id"), F.explode("bands").alias("key"))
     sizes = buckets.groupBy("key").agg(F.count("*").alias("size")).where("size > 1").checkpoint()
     members = buckets.join(sizes, "key").checkpoint()
-    weights = members.groupBy("id").agg(F.sum("size").alias("weight")).join(copies, "id")
-    centres = (
-        members.join(weights, "id")
-        .groupBy("key")
-        .agg(F.max(F.struct("weight", "members", "id")).alias("top"))
-        .select("key", F.col("top.id").alias("centre"))
+    weights = members.groupBy("id").agg(F.sum("size").alias("weight"))
+    weights = weights.join(classes.select(F.col("rep").alias("id"), "members"), "id")
+    return members.join(weights, "id").select(
+        "key", "id", F.col("id").alias("component"), F.struct("weight", "members", "id").alias("rank")
+    ).checkpoint()
+
+
+def _rare_token_buckets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``(key, id, component, rank)``: each member under its rarest tokens. Alike sets have
+    ``percent`` hundredths of either's tokens in common, so with all tokens in one order,
+    one of the first ``100 - percent`` hundredths and one more is common, too."""
+    held = sets.select("id", F.size("tokens").alias("n"), F.explode("tokens").alias("key"))
+    counts = held.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
+    listed = held.join(counts, "key").groupBy("id", "n").agg(
+        F.array_sort(F.collect_list(F.struct("holders", "key"))).alias("shared")
+    )
+    # Tokens without another holder come first in the order.
+    first = F.expr(f"n * {100 - percent} div 100") + 1 - (F.col("n") - F.size("shared"))
+    rare = listed.select("id", F.explode(F.slice("shared", 1, F.greatest(first, F.lit(0)).cast("int"))).alias("x"))
+    return members.join(rare.select("id", F.col("x.key").alias("key")), "id").select("key", "id", "component", "rank")
+
+
+def _next_pairs(buckets: DataFrame, centres: int) -> tuple[DataFrame, DataFrame]:
+    """``(id, centre)``: up to ``centres`` members of each bucket, each with the bucket's
+    members of other components; and the buckets without those centres."""
+    slot = F.pmod(F.xxhash64("id"), F.lit(centres)).alias("slot")
+    sizes = buckets.groupBy("key", "component").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("most")).where("most.n > 1")
+    outside = buckets.join(largest, "key", "left").where("most is null or component != most.component")
+    chosen = (
+        outside.groupBy("key", slot)
+        .agg(F.max(F.struct("rank", "component")).alias("top"))
+        .select("key", F.col("top.rank.id").alias("centre"), F.col("top.component").alias("centre_component"))
+        .checkpoint()
+    )
+    pairs = (
+        buckets.join(chosen, "key")
+        .where("component != centre_component")
+        .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"), "id", "centre")
+        .groupBy("a", "b")
+        .agg(F.min(F.struct("id", "centre")).alias("pair"))
+        .select("pair.id", "pair.centre")
         .checkpoint()
     )
-    return members.join(centres, "key").where("id != centre").select("id", "centre").distinct().checkpoint()
+    left = buckets.join(chosen.select("key", F.col("centre").alias("id")), ["key", "id"], "left_anti")
+    return pairs, left
 
 
-def _compare(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
-    """``(id, centre, linked, extra)`` from the full sets of both sides; extra
-    holds the tokens that the centre lacks."""
-    ids = pairs.select("id").union(pairs.select("centre"))
-    sets = sets_of(ids).checkpoint()
-    both = pairs.join(sets, "id").join(
-        sets.select(F.col("id").alias("centre"), F.col("tokens").alias("centre_tokens")), "centre"
-    )
-    extra = F.array_except("tokens", "centre_tokens")
-    common = F.size("tokens") - F.size("extra")
-    return (
-        both.select("id", "centre", "tokens", F.size("centre_tokens").alias("n"), extra.alias("extra"))
-        .select("id", "centre", _alike(common, F.size("tokens") + F.col("n") - common, percent).alias("linked"), "extra")
+def _open_buckets(buckets: DataFrame, found: DataFrame) -> DataFrame:
+    """The buckets that hold members of several components of ``found``."""
+    named = (
+        buckets.drop("component")
+        .join(found.withColumnRenamed("node", "id"), "id", "left")
+        .select("key", "id", F.coalesce("component", "id").alias("component"), "rank")
         .checkpoint()
     )
+    mixed = named.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
+    return named.join(mixed.select("key"), "key", "left_semi").checkpoint()
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select("id").union(pairs.select("centre"))
+
+
+def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets are alike. Sets of too different sizes can't be, so those
+    pairs go before any tokens move."""
+    sizes = sets.select("id", F.size("tokens").alias("n"))
+    near = (
+        pairs.join(sizes, "id")
+        .join(sizes.select(F.col("id").alias("centre"), F.col("n").alias("m")), "centre")
+        .where(_alike(F.least("n", "m"), F.greatest("n", "m"), percent))
+        .select("id", "centre")
+    )
+    both = near.join(sets, "id").join(
+        sets.select(F.col("id").alias("centre"), F.col("tokens").alias("centre_tokens")), "centre"
+    )
+    common = F.size(F.array_intersect("tokens", "centre_tokens"))
+    union = F.size("tokens") + F.size("centre_tokens") - common
+    return both.where(_alike(common, union, percent)).select("id", "centre").checkpoint()
 
 
 def _alike(common: Column, union: Column, percent: int) -> Column:

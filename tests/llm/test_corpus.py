@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from requeue.llm import host_rules, language, licenses, minmax, packing, passages, phrases, repeats, shards, warc
+from requeue.llm import host_rules, language, licenses, minmax, packing, passages, phrases, repeats, shards, similar, warc
 from requeue.llm.components import connected_components
 
 # Made-up prose: numbered words, so that every text is distinct unless copied on purpose.
@@ -53,6 +53,16 @@ def test_near_duplicates_match_all_pairs(docs, none):
     assert minmax.near_duplicates(none).count() == 0
 
 
+def test_copies_that_miss_their_centre_still_meet(spark):
+    """1 and 2 lack different ends of 0, too much to match it, but match each other."""
+    sets = {0: range(100), 1: range(79), 2: range(1, 79), 3: range(100), 4: range(99), 5: range(500, 600)}
+    rows = [(i, len(s), sum(s), [7, 8] if i in (0, 3, 4) else [7]) for i, s in sets.items()]
+    signed = spark.createDataFrame(rows, "id long, d1 long, d2 long, bands array<long>")
+    tokens = spark.createDataFrame([(i, list(s)) for i, s in sets.items()], "id long, tokens array<long>")
+    found = similar.components_of_similar(signed, lambda ids: similar.rows_of(tokens, ids, "id"), 80)
+    assert dict(found.collect()) == {0: 0, 3: 0, 4: 0, 1: 1, 2: 1, 5: 5}
+
+
 def test_paragraph_repeats_name_the_first_document(docs, none):
     found = {(r.doc_id, r.first_id): r.n_words for r in repeats.repeated_passages(docs).collect()}
     assert found[4, 3] >= 30 and found[1, 0] >= 100
