@@ -149,6 +149,26 @@ def test_license_versions_differ(spark):
     assert {(r.line, r.license) for r in found.collect()} == {(1, "MIT"), (2, "GPL-3.0")}
 
 
+def test_wrapped_and_related_licenses(spark):
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    mpl = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at http://mozilla.org/MPL/2.0/. */"""
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n"
+    end = "THIS SOFTWARE IS PROVIDED AS IS"
+    long = f"{prose(0, 40)} and all of it is released under the MIT License as {prose(50, 40)}"
+    texts = [gpl, "x\n\n" + mpl, long, "Licensed under the GNU Lesser General Public License, version 3."]
+    texts += [bsd + end, bsd + "Neither the name of the owner may be used.\n" + end, bsd, "MIT staff said the license was late."]
+    found = licenses.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert sorted((r.doc_id, r.line, r.license) for r in found.collect()) == [
+        (0, 0, "GPL-3.0"), (1, 2, "MPL-2.0"), (2, 0, "MIT"), (3, 0, "LGPL-3.0"),
+        (4, 0, "BSD-2-Clause"), (5, 0, "BSD-3-Clause"), (6, 0, licenses.BSD),
+    ]
+
+
 def test_warc_records_link_to_their_response(spark):
     body = "HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<title>T</title><p>a &amp; b<script>x</script>"
     head = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:1>\r\nWARC-Target-URI: http://made.up/\r\n\r\n"
