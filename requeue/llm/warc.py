@@ -13,6 +13,7 @@ import html
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -29,6 +30,7 @@ _HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\
 _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|nav|footer|header|blockquote)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[!/?a-zA-Z][^>]*>")
 _TITLE = re.compile(r"<title[^>]*>(.*?)</title\s*>", re.I | re.S)
+_CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.I)
 
 
@@ -50,6 +52,42 @@ def headers_and_rest(data: bytes) -> tuple[str, dict[str, str], bytes]:
     return first, found, rest
 
 
+def unchunked(body: bytes) -> bytes:
+    """A chunked body in one piece. What isn't chunked, as crawlers may store it, stays."""
+    parts, at = [], 0
+    while size := _CHUNK.match(body, at):
+        n = int(size[1], 16)
+        if not n:
+            return b"".join(parts)
+        parts.append(body[size.end() : size.end() + n])
+        at = size.end() + n + 2
+    return b"".join(parts) if parts and at >= len(body) else body
+
+
+def inflated(body: bytes, coding: str) -> bytes:
+    """The body without its gzip or deflate coding, as far as it was captured; other
+    codings, and bodies that are plain in spite of their header, stay."""
+    if coding not in ("gzip", "x-gzip", "deflate"):
+        return body
+    for window in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS) if coding == "deflate" else (zlib.MAX_WBITS | 32,):
+        out, rest = [], body
+        try:
+            while rest:
+                member = zlib.decompressobj(window)
+                out.append(member.decompress(rest))
+                rest = member.unused_data
+        except zlib.error:
+            pass
+        if any(out):
+            return b"".join(out)
+    return body
+
+
+def codings(header: str | None) -> list[str]:
+    """The codings of a header, the last one applied first."""
+    return [name.strip().lower() for name in reversed((header or "").split(","))]
+
+
 def plain_text(page: str) -> str:
     """Visible text of a page, one line per block element."""
     bare = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page))))
@@ -82,12 +120,16 @@ def derivatives(data: bytes | None) -> Iterator[tuple]:
     size = source.get("content-length", "")
     block = rest[: int(size)] if size.isdecimal() else rest
     status, http, body = headers_and_rest(block)
+    for coding in codings(http.get("transfer-encoding")):
+        body = unchunked(body) if coding == "chunked" else inflated(body, coding)
+    payload = source.get("warc-payload-digest") or digest(body)
+    for coding in codings(http.get("content-encoding")):
+        body = inflated(body, coding)
     charset = _CHARSET.search(http.get("content-type", "")) or _CHARSET.search(body[:1024].decode("latin-1"))
     try:
         page = body.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
         page = body.decode("utf-8", "replace")
-    payload = source.get("warc-payload-digest") or digest(body)
     title = _TITLE.search(page)
     about = {"http-status": status, "title": html.unescape(title[1]).strip() if title else None, "http-headers": http}
     for kind, content_type, text in (

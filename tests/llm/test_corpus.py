@@ -1,5 +1,6 @@
 """Corpus operators on small built rows, against brute force, round trips or held-out rows."""
 
+import gzip
 import os
 import re
 from itertools import combinations
@@ -177,3 +178,15 @@ def test_warc_records_link_to_their_response(spark):
     assert set(found) == {"metadata", "conversion"} and found["conversion"].refers_to == "<urn:uuid:1>"
     _, headers, block = warc.headers_and_rest(bytes(found["conversion"].record))
     assert headers["warc-refers-to"] == "<urn:uuid:1>" and headers["warc-block-digest"] == warc.digest(block[:-4])
+
+
+def test_encoded_bodies_give_their_text():
+    page = b"<p>made up for this test</p>"
+    packed = gzip.compress(page)
+    chunks = b"".join(b"%x\r\n%s\r\n" % (len(c), c) for c in (packed[:9], packed[9:], b""))
+    head = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:1>\r\n\r\nHTTP/1.1 200 OK\r\n"
+    chunked, zipped = b"Transfer-Encoding: chunked\r\n", b"Content-Encoding: gzip\r\n"
+    plain_chunks = b"5\r\n" + page[:5] + b"\r\n%x\r\n" % len(page[5:]) + page[5:] + b"\r\n0\r\n\r\n"
+    for headers, body in ((chunked, plain_chunks), (zipped, packed), (chunked + zipped, chunks), (chunked + zipped, page)):
+        _, conversion = warc.derivatives(head + headers + b"\r\n" + body)
+        assert conversion[9] == "made up for this test"
