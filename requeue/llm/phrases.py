@@ -160,9 +160,12 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without those that hold ten consecutive words of an item. ``docs`` must be
-    a stored table, so that a second scan numbers its rows alike."""
+    """``docs`` without those that hold ten consecutive words of an item. An item of fewer
+    words proves nothing inside a longer text, so it only drops documents that consist of
+    it. ``docs`` must be a stored table, so that a second scan numbers its rows alike."""
     numbered = docs.withColumn("_row", F.monotonically_increasing_id())
     source = numbered.select(F.col("_row").alias("id"), "text")
     exact, _ = phrase_hits(source, test_items(items), 10)
-    return numbered.join(exact.select(F.col("id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
+    longest = exact.groupBy(F.col("id").alias("_row")).agg(F.max("length").alias("_run"))
+    clean = F.col("_run").isNull() | ((F.col("_run") < 10) & (F.col("_run") != _count_words(F.col("text"))))
+    return numbered.join(longest, "_row", "left").where(clean).select(*docs.columns)

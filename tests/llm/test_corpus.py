@@ -98,6 +98,13 @@ def test_phrases_match_a_scan(spark, docs, none):
     assert phrases.contamination(none, tests).count() == 0
 
 
+def test_short_items_drop_only_their_own_text(spark):
+    texts = [prose(0, 30), "Worda0 wordb1!", prose(100, 30), prose(200, 30), None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").checkpoint()
+    items = spark.createDataFrame([(1, "worda0 wordb1"), (2, prose(105, 12))], "item_id long, text string")
+    assert {r.doc_id for r in phrases.drop_contaminated(docs, items).collect()} == {0, 3, 4}
+
+
 def test_packing_is_a_gapless_round_trip(docs, none):
     tokenizer = packing.word_tokenizer()
     pieces = packing.pack_documents(docs, tokenizer, capacity=256).collect()
