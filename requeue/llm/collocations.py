@@ -18,10 +18,10 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from requeue.sources.storage import new_work_dir
+from requeue.sources.storage import new_work_dir, remove_written
 
 #: Text that one index covers; a longer document gets an index of its own.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 
 _BREAK, _SPACE = 0xFF, 0x20
 #: Lower-cases A-Z, makes tabs blanks and marks the ends of pieces with a byte that UTF-8 never uses.
@@ -29,13 +29,20 @@ _FOLD = bytes(
     _BREAK if chr(b) in ".,;:!?\n\v\f\r" else _SPACE if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256)
 )
 
-_SHARDS = "shard long, text binary, words array<struct<lang: string, word: binary, n: long>>"
-_FOUND = "found array<struct<left: long, right: long, n: long, ahead: int, back: int>>"
+_SHARDS = "shard long, text binary, place int, lang string, word binary, n long"
+_PHRASES = "shard long, left long, right long, n long, ahead int, back int"
+_INDEXES = f"{_PHRASES}, bwt binary, mirror binary"
 
 
-def _column(values: pa.Array) -> pa.ListArray:
-    """``values`` as the array of a single row."""
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+def _batch(shard: int, schema: str, **columns: pa.Array) -> pa.RecordBatch:
+    """Rows of one shard; the columns that aren't given are NULL."""
+    n = len(next(iter(columns.values())))
+    names = [column.split()[0] for column in schema.split(", ")]
+    columns["shard"] = pa.array(np.full(n, shard, np.int64))
+    types = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "string": pa.string()}
+    kinds = [types[column.split()[1]] for column in schema.split(", ")]
+    arrays = [columns[c].cast(t) if c in columns else pa.nulls(n, t) for c, t in zip(names, kinds)]
+    return pa.RecordBatch.from_arrays(arrays, names)
 
 
 def _bytes(values: np.ndarray) -> pa.Array:
@@ -60,23 +67,22 @@ def _encode(bodies: list[bytes]) -> tuple[np.ndarray, pa.Array]:
     return text, words.dictionary
 
 
-def _shard(name: int, held: dict[str, list[bytes]]) -> pa.RecordBatch:
-    texts, langs, words, counts = [], [], [], []
-    known = 0
+def _shard(name: int, held: dict[str, list[bytes]]) -> Iterator[pa.RecordBatch]:
+    """A row for each of the shard's words, then its text as word ids in one row."""
+    texts, known = [], 0
     for lang, bodies in held.items():
-        text, found = _encode(bodies)
-        counts.append(np.bincount(text, minlength=len(found) + 1)[1:])
+        text, words = _encode(bodies)
         texts.append(np.where(text > 0, text + known, 0))
-        langs += [lang] * len(found)
-        words.append(found)
-        known += len(found)
-    table = pa.StructArray.from_arrays(
-        [pa.array(langs, pa.string()), pa.concat_arrays(words), pa.array(np.concatenate(counts), pa.int64())],
-        ["lang", "word", "n"],
-    )
-    return pa.RecordBatch.from_arrays(
-        [pa.array([name], pa.int64()), _bytes(np.concatenate(texts)), _column(table)], ["shard", "text", "words"]
-    )
+        yield _batch(
+            name,
+            _SHARDS,
+            place=pa.array(np.arange(known, known + len(words))),
+            lang=pa.array([lang] * len(words), pa.string()),
+            word=words,
+            n=pa.array(np.bincount(text, minlength=len(words) + 1)[1:]),
+        )
+        known += len(words)
+    yield _batch(name, _SHARDS, text=_bytes(np.concatenate(texts)))
 
 
 def _read_shards(shard_bytes: int):
@@ -88,28 +94,29 @@ def _read_shards(shard_bytes: int):
                 held.setdefault(lang, []).append(body)
                 size += len(body)
                 if size >= shard_bytes:
-                    yield _shard(name, held)
+                    yield from _shard(name, held)
                     name, size, held = name + 1, 0, {}
         if held:
-            yield _shard(name, held)
+            yield from _shard(name, held)
 
     return read
 
 
 def transform(text: np.ndarray, depth: int) -> np.ndarray:
-    """The Burrows-Wheeler transform of ``text`` for phrases of up to ``depth`` words.
-
-    Suffixes are sorted by their first ``depth`` words, which is all that intervals of
-    such phrases need. ``text`` begins and ends with 0.
-    """
+    """The Burrows-Wheeler transform of ``text`` with suffixes sorted by their first
+    ``depth`` words, which is all that phrases of one word more need. ``text`` begins and
+    ends with 0."""
     rank, width = text.astype(np.int64), 1
+    top = int(text.max()) + 1
     while width < depth:
+        if top * top >= 1 << 63:
+            rank = np.unique(rank, return_inverse=True)[1]
+            top = int(rank.max()) + 1
         step = min(width, depth - width)
-        later = np.zeros_like(rank)
-        later[:-step] = rank[step:]
-        rank = np.unique(rank * (rank.max() + 1) + later, return_inverse=True)[1]
-        width += step
-    return text[np.argsort(rank, kind="stable") - 1]
+        longer = rank * top
+        longer[:-step] += rank[step:]
+        rank, top, width = longer, top * top, width + step
+    return text[np.argsort(rank) - 1]
 
 
 def grow(bwt: np.ndarray, near: np.ndarray, far: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -121,44 +128,36 @@ def grow(bwt: np.ndarray, near: np.ndarray, far: np.ndarray, sizes: np.ndarray)
     number of the one at its other end, its own rows and its occurrences. A longer phrase
     whose other end isn't among the given ones is left out.
     """
-    step = np.empty(len(bwt), np.int64)
-    step[np.argsort(bwt, kind="stable")] = np.arange(len(bwt))
+    words = int(bwt.max()) + 1
+    step = np.empty(len(bwt), np.int32)
+    # Two bytes are sorted by radix.
+    step[np.argsort(bwt.astype(np.uint16) if words <= 1 << 16 else bwt, kind="stable")] = np.arange(len(bwt))
     before = np.cumsum(sizes) - sizes
-    owner = np.repeat(np.arange(len(near)), sizes)
-    rows = np.arange(len(owner)) + (near - before)[owner]
-    key = owner * (int(bwt.max()) + 1) + bwt[rows]
-    order = np.argsort(key, kind="stable")
-    first = np.flatnonzero(np.diff(key[order], prepend=-1))
+    owner = np.repeat(np.arange(len(near), dtype=np.int32), sizes)
+    rows = np.arange(len(owner), dtype=np.int32) + (near - before).astype(np.int32)[owner]
+    key = owner.astype(np.int64) * words + bwt[rows]
+    order = np.argsort(key)
+    key = key[order]
+    first = np.flatnonzero(np.diff(key, prepend=-1))
     count = np.diff(first, append=len(order))
-    from_ = owner[order[first]]
-    word = bwt[rows[order[first]]] > 0
-    near_new = step[rows[order[first]]]
+    near_new = np.minimum.reduceat(step[rows[order]], first) if len(first) else first
+    from_, word = np.divmod(key[first], words)
     far_new = far[from_] + first - before[from_]
     other = np.searchsorted(near, near_new, "right") - 1
-    kept = word & (other >= 0)
+    kept = (word > 0) & (other >= 0)
     kept &= near_new < near[other] + sizes[other]
     return from_[kept], other[kept], near_new[kept], far_new[kept], count[kept]
 
 
-def _longer(bwt: np.ndarray, ids, ahead, back, sizes, leftwards: bool) -> pa.ListArray:
+def _longer(shard: int, schema: str, bwt: np.ndarray, ids, ahead, back, sizes, leftwards: bool) -> pa.RecordBatch:
     near, far = (ahead, back) if leftwards else (back, ahead)
     order = np.argsort(near)
     ids, near, far, sizes = ids[order], near[order], far[order], sizes[order]
     from_, other, near, far, count = grow(bwt, near, far, sizes)
     left, right = (other, from_) if leftwards else (from_, other)
     ahead, back = (near, far) if leftwards else (far, near)
-    return _column(
-        pa.StructArray.from_arrays(
-            [
-                pa.array(ids[left], pa.int64()),
-                pa.array(ids[right], pa.int64()),
-                pa.array(count, pa.int64()),
-                pa.array(ahead, pa.int32()),
-                pa.array(back, pa.int32()),
-            ],
-            ["left", "right", "n", "ahead", "back"],
-        )
-    )
+    columns = {"left": ids[left], "right": ids[right], "n": count, "ahead": ahead, "back": back}
+    return _batch(shard, schema, **{name: pa.array(values) for name, values in columns.items()})
 
 
 def _fields(batch: pa.RecordBatch, row: int, column: str, *names: str) -> list[np.ndarray]:
@@ -179,18 +178,12 @@ def _index_shards(depth: int):
                 text = symbol[text]
                 text = text[(text > 0) | (np.concatenate([[1], text[:-1]]) > 0)]
                 text = np.concatenate([[0], text, [0]]).astype(np.int32)
-                ahead, back = transform(text, depth), transform(text[::-1], depth)
+                bwt, mirror = transform(text, depth), transform(text[::-1], depth)
                 sizes = np.bincount(text, minlength=len(places) + 1)
                 first = (np.cumsum(sizes) - sizes)[1:]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("shard").slice(row, 1),
-                        _bytes(ahead),
-                        _bytes(back),
-                        _longer(ahead, ids, first, first, sizes[1:], leftwards=True),
-                    ],
-                    ["shard", "ahead", "back", "found"],
-                )
+                shard = batch.column("shard")[row].as_py()
+                yield _batch(shard, _INDEXES, bwt=_bytes(bwt), mirror=_bytes(mirror))
+                yield _longer(shard, _INDEXES, bwt, ids, first, first, sizes[1:], leftwards=True)
 
     return build
 
@@ -201,8 +194,8 @@ def _grow_phrases(leftwards: bool):
             for row in range(batch.num_rows):
                 bwt = np.frombuffer(batch.column("bwt")[row].as_py(), np.int32)
                 ids, ahead, back, sizes = _fields(batch, row, "known", "id", "ahead", "back", "n")
-                found = _longer(bwt, ids, ahead.astype(np.int64), back.astype(np.int64), sizes, leftwards)
-                yield pa.RecordBatch.from_arrays([batch.column("shard").slice(row, 1), found], ["shard", "found"])
+                ahead, back = ahead.astype(np.int64), back.astype(np.int64)
+                yield _longer(batch.column("shard")[row].as_py(), _PHRASES, bwt, ids, ahead, back, sizes, leftwards)
 
     return lengthen
 
@@ -220,15 +213,15 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int) -> tuple[l
 
     def stored(table: DataFrame, name: str) -> DataFrame:
         # Sizes of stored tables are known, so small ones are broadcast and large ones aren't.
-        table.write.parquet(f"{folder}/{name}")
+        table.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     bodies = docs.select(
         F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text")
     )
     shards = stored(bodies.mapInArrow(_read_shards(SHARD_BYTES), _SHARDS), "shards")
-    words = shards.select("shard", F.posexplode("words").alias("place", "w")).select("shard", "place", "w.*")
-    totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
+    words = shards.where("text is null").drop("text")
+    totals = stored(words.groupBy("lang").agg(F.sum("n").alias("total")), "totals")
     counts = words.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
     word = F.col("word").cast("string")
     nobody = F.lit(None).cast("long")
@@ -250,13 +243,10 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int) -> tuple[l
     ]
     known = words.join(levels[0].select("id", "lang", F.col("last").cast("binary").alias("word")), ["lang", "word"])
     known = known.groupBy("shard").agg(F.collect_list(F.struct("place", "id")).alias("known"))
-    indexes = stored(
-        shards.select("shard", "text")
-        .join(known, "shard")
-        .mapInArrow(_index_shards(max_words), f"shard long, ahead binary, back binary, {_FOUND}"),
-        "indexes",
-    )
-    found = indexes.select("shard", F.explode("found").alias("p")).select("shard", "p.*")
+    texts = shards.where("text is not null").select("shard", "text")
+    indexes = stored(texts.join(known, "shard").mapInArrow(_index_shards(max(max_words - 1, 1)), _INDEXES), "indexes")
+    remove_written(spark, f"{folder}/shards")
+    found = indexes.where("bwt is null").drop("bwt", "mirror")
     for size in range(2, max_words + 1):
         counts = found.groupBy("left", "right").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
         counts = stored(counts.withColumn("id", F.monotonically_increasing_id()), f"counts-{size}")
@@ -265,10 +255,8 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int) -> tuple[l
             known = found.join(counts.select("id", "left", "right"), ["left", "right"])
             known = known.groupBy("shard").agg(F.collect_list(F.struct("id", "n", "ahead", "back")).alias("known"))
             leftwards = size % 2 == 0
-            bwt = indexes.select("shard", F.col("ahead" if leftwards else "back").alias("bwt"))
-            grown = bwt.join(known, "shard").mapInArrow(_grow_phrases(leftwards), f"shard long, {_FOUND}")
-            found = stored(grown, f"found-{size + 1}").select("shard", F.explode("found").alias("p"))
-            found = found.select("shard", "p.*")
+            bwt = indexes.where("bwt is not null").select("shard", F.col("bwt" if leftwards else "mirror").alias("bwt"))
+            found = stored(bwt.join(known, "shard").mapInArrow(_grow_phrases(leftwards), _PHRASES), f"found-{size + 1}")
     return levels, totals
 
 

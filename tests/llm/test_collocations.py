@@ -76,7 +76,7 @@ def test_phrases_grow_alike_at_either_end():
     first = (np.cumsum(sizes) - sizes)[1:]
     pairs = Counter(zip(text[:-1].tolist(), text[1:].tolist()))
     for leftwards in (True, False):
-        bwt = collocations.transform(text if leftwards else text[::-1], 5)
+        bwt = collocations.transform(text if leftwards else text[::-1], 2)
         grown, other, _, _, count = collocations.grow(bwt, first, first, sizes[1:])
         ends = (other, grown) if leftwards else (grown, other)
         assert {(a + 1, b + 1): n for a, b, n in zip(*[e.tolist() for e in ends], count.tolist())} == {
