@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from requeue.sources.storage import new_work_dir, remove_written
 
 #: Text that one index covers; a longer document gets an index of its own.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 16 << 20
 
 _BREAK, _SPACE = 0xFF, 0x20
 #: Lower-cases A-Z, makes tabs blanks and marks the ends of pieces with a byte that UTF-8 never uses.
@@ -216,13 +216,19 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int) -> tuple[l
         table.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
+    def frequent(rows: DataFrame, name: str, *key: str) -> DataFrame:
+        # A key has a row for each shard at most. The window keeps them, so that only frequent ones move again.
+        total = F.sum("n").over(Window.partitionBy(*key))
+        return stored(rows.withColumn("total", total).where(F.col("total") >= min_count), name)
+
     bodies = docs.select(
         F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text")
     )
     shards = stored(bodies.mapInArrow(_read_shards(SHARD_BYTES), _SHARDS), "shards")
     words = shards.where("text is null").drop("text")
     totals = stored(words.groupBy("lang").agg(F.sum("n").alias("total")), "totals")
-    counts = words.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    words = frequent(words, "words", "lang", "word")
+    counts = words.groupBy("lang", "word").agg(F.first("total").alias("n"))
     word = F.col("word").cast("string")
     nobody = F.lit(None).cast("long")
     levels = [
@@ -248,7 +254,8 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int) -> tuple[l
     remove_written(spark, f"{folder}/shards")
     found = indexes.where("bwt is null").drop("bwt", "mirror")
     for size in range(2, max_words + 1):
-        counts = found.groupBy("left", "right").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+        found = frequent(found, f"frequent-{size}", "left", "right")
+        counts = found.groupBy("left", "right").agg(F.first("total").alias("n"))
         counts = stored(counts.withColumn("id", F.monotonically_increasing_id()), f"counts-{size}")
         levels.append(stored(_described(counts, levels[-1]), f"words-{size}"))
         if size < max_words:
