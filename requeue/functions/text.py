@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,8 +45,8 @@ _normalized_identifier = _normalized_identifier_udf()
 def normalized_identifier(col: Column) -> Column:
     """Identifier with surrounding white space removed, in Unicode NFC form,
     upper-cased. Spark has no Unicode normalisation function, so this is a
-    vectorised pandas UDF; prefer :func:`with_normalized_identifier`, which
-    sends only non-ASCII text to Python."""
+    vectorised pandas UDF; prefer :func:`normalized_text`, which sends only
+    non-ASCII text to Python."""
     return _normalized_identifier(col)
 
 
@@ -55,14 +55,8 @@ def normalized_identifier(col: Column) -> Column:
 _PRINTABLE_ASCII = r"\A[\x20-\x7e]*\z"
 
 
-def with_normalized_identifier(df: DataFrame, col: str, out: str) -> DataFrame:
-    """``df`` with ``out`` = the normalised form of ``col``.
-
-    Printable-ASCII values are normalised with JVM expressions; only the rest
-    go through the Python UDF. Spark evaluates a Python UDF on every row that
-    reaches it, so the two kinds of row take separate branches.
-    """
-    ascii_only = F.coalesce(F.col(col).rlike(_PRINTABLE_ASCII), F.lit(True))
-    fast = df.where(ascii_only).withColumn(out, F.upper(F.trim(F.col(col))))
-    slow = df.where(~ascii_only).withColumn(out, normalized_identifier(F.col(col)))
-    return fast.unionByName(slow)
+def normalized_text(col: Column) -> Column:
+    """``col`` without surrounding white space, in Unicode NFC and upper case. Printable
+    ASCII is handled by Spark itself; only other text goes to Python."""
+    ascii_only = F.coalesce(col.rlike(_PRINTABLE_ASCII), F.lit(True))
+    return F.when(ascii_only, F.upper(F.trim(col))).otherwise(_normalized_identifier(F.when(~ascii_only, col)))

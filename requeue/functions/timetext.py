@@ -72,3 +72,17 @@ def local_month_text(ts: Column, zone: str) -> Column:
 def local_date(ts: Column, zone: str) -> Column:
     """Calendar date of ``ts`` in ``zone``."""
     return F.to_date(local_wall_clock(ts, zone))
+
+
+# From this year on a birth date counts years of the Buddhist era.
+_BUDDHIST_FROM, _BUDDHIST_SHIFT = 2400, 543
+
+
+def birth_day(text: Column) -> Column:
+    """The date that ``YYYY-MM-DD`` or ``DD/MM/YYYY`` names, in either calendar; NULL for
+    any other text and for days that don't exist."""
+    iso = F.regexp_replace(text, r"\A(\d{2})/(\d{2})/(\d{4})\z", "$3-$2-$1")
+    year = F.substring(iso, 1, 4).try_cast("int")
+    western = F.when(year >= _BUDDHIST_FROM, year - _BUDDHIST_SHIFT).otherwise(year)
+    day = F.concat(F.lpad(western.cast("string"), 4, "0"), F.substring(iso, 5, 6))
+    return F.when(iso.rlike(r"\A\d{4}-\d{2}-\d{2}\z"), day.try_cast("date"))

@@ -18,7 +18,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from requeue.functions.text import strip_space, with_normalized_identifier
+from requeue.functions.text import normalized_text, strip_space
 from requeue.functions.timetext import instant_lit, local_month_text
 from requeue.schemas import QUEUE_COLUMNS
 from requeue.settings import DEFAULT_SETTINGS, CycleSettings
@@ -46,12 +46,13 @@ def salted_identifier_join(
     right_key: str,
     how: str,
     settings: CycleSettings = DEFAULT_SETTINGS,
+    salt_source: tuple[str, ...] = _SALT_SOURCE,
 ) -> DataFrame:
     """Join ``left.iden_no == right[right_key]``, spreading hot identifiers.
 
     Rows of ``left`` whose identifier is listed in ``settings.hot_identifiers``
-    get a salt from a hash of their event id and retry count (columns every
-    step reads anyway, so column pruning is kept), so one identifier's rows
+    get a salt from a hash of ``salt_source``, by default event id and retry
+    count (columns every step reads anyway, so column pruning is kept), so one identifier's rows
     land in up to ``salt_buckets`` partitions; the matching ``right`` rows (a
     handful per hot identifier) are repeated once per salt value. Rows with a
     NULL identifier match nothing, but a hash partitioning would still send
@@ -67,7 +68,7 @@ def salted_identifier_join(
         spread = spread | F.col("iden_no").isin(*hot)
     salt = F.when(
         spread,
-        F.pmod(F.xxhash64(*[F.col(c) for c in _SALT_SOURCE if c in left.columns]), F.lit(n)),
+        F.pmod(F.xxhash64(*[F.col(c) for c in salt_source if c in left.columns]), F.lit(n)),
     ).otherwise(F.lit(0))
     salted_left = left.withColumn(_SALT, salt.cast("int"))
     # Generated, not a literal, so the salt stays a join key and partitions
@@ -268,12 +269,12 @@ def near_miss_identifiers(requests: DataFrame, profiles: DataFrame) -> DataFrame
     )
     unmatched = queued.join(per_profile_id.select("iden_no"), "iden_no", "left_anti")
     by_norm = (
-        with_normalized_identifier(per_profile_id, "iden_no", "_norm")
+        per_profile_id.withColumn("_norm", normalized_text(F.col("iden_no")))
         .groupBy("_norm")
         .agg(F.sum("_rows").alias("n_profiles"))
     )
     return (
-        with_normalized_identifier(unmatched, "iden_no", "_norm")
+        unmatched.withColumn("_norm", normalized_text(F.col("iden_no")))
         .join(by_norm, "_norm")
         .select("iden_no", "n_requests", F.col("n_profiles").cast("bigint"))
     )

@@ -13,17 +13,18 @@ Bangkok); every job takes ``now`` to run at another instant.
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from requeue.functions.timetext import local_iso_text
 from requeue.operators import dead_letters as dl
-from requeue.operators import events, intake, quality, reconcile, retry, sketches, triggers
+from requeue.operators import events, intake, people, quality, reconcile, retry, retry_limits, sketches, triggers
 from requeue.plans import cycle, invariants
 from requeue.plans.intake import RequestIntake
-from requeue.plans.runner import CycleStore, run_cycle, run_cycles, run_id_for
+from requeue.plans.runner import CycleStore, add_months, run_cycle, run_cycles, run_id_for
 from requeue.schemas import DEAD_LETTER_SCHEMA, QUEUE_COLUMNS
 from requeue.settings import DEFAULT_RUN_CLOCK, DEFAULT_SETTINGS, CycleSettings
 from requeue.sources.dead_letter_table import DeadLetterTable
@@ -598,6 +599,27 @@ def queue_with_arrivals(
     return t.requests() if snapshot is None else store.snapshots.read(snapshot)
 
 
+def recovered_identifiers(
+    spark: SparkSession, tables_dir: str, settings: CycleSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Requests under the placeholder, with the identifier that the same person uses elsewhere."""
+    t = TableSet(spark, tables_dir)
+    return people.recover_identifiers(t.requests(), t.profiles(), settings=settings)
+
+
+def retry_limit_outcomes(
+    spark: SparkSession,
+    tables_dir: str,
+    first_clock: datetime = datetime(2023, 1, 23, 5, tzinfo=timezone.utc),
+    cycles: int = 25,
+    limits: Iterable[int] = range(1, 13),
+) -> DataFrame:
+    """What ``cycles`` monthly cycles would have done to the delivered requests under each retry limit."""
+    t = TableSet(spark, tables_dir)
+    clocks = [add_months(first_clock, k) for k in range(cycles)]
+    return retry_limits.replay_retry_limits(t.arrivals(), t.profiles(), clocks, limits)
+
+
 def redriven_queue(
     spark: SparkSession,
     tables_dir: str,

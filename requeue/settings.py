@@ -18,6 +18,10 @@ KEY = ("iden_no", "event_id")
 DEFAULT_RUN_CLOCK = datetime(2025, 1, 23, 5, 0, 0, tzinfo=timezone.utc)
 
 
+# Stands for a person whose identifier is unknown.
+PLACEHOLDER_IDENTIFIER = "0000000000000"
+
+
 @dataclass(frozen=True)
 class CycleSettings:
     """Knobs of one cycle. Every field has the production default."""
@@ -34,7 +38,7 @@ class CycleSettings:
     # Identifiers known to hold a large share of the queue (placeholders used
     # upstream for unknown people). Joins on iden_no spread their rows over
     # ``salt_buckets`` tasks; results do not depend on this list.
-    hot_identifiers: tuple[str, ...] = ("0000000000000",)
+    hot_identifiers: tuple[str, ...] = (PLACEHOLDER_IDENTIFIER,)
     salt_buckets: int = 64
 
 

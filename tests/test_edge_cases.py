@@ -12,7 +12,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from requeue.functions.text import with_normalized_identifier
+from requeue.functions.text import normalized_text
 from requeue.operators.events import audit_sample
 from requeue.operators.dead_letters import probe_dead_letters, exhausted_requests
 from requeue.operators.events import event_messages
@@ -194,4 +194,4 @@ def test_equal_messages_are_sampled_one_by_one(spark):
 
 def test_normalised_identifier_loses_a_final_newline(spark):
     rows = spark.createDataFrame([("ab1\n",), ("\tab1 ",), (" ab1",)], "iden_no string")
-    assert {r.norm for r in with_normalized_identifier(rows, "iden_no", "norm").collect()} == {"AB1"}
+    assert {r.norm for r in rows.withColumn("norm", normalized_text(F.col("iden_no"))).collect()} == {"AB1"}

@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from requeue.functions.text import is_blank, strip_space, with_normalized_identifier
+from requeue.functions.text import is_blank, normalized_text, strip_space
 from requeue.functions.timetext import instant_lit, local_iso_literal, local_iso_text, local_month_text
 
 
@@ -40,7 +40,7 @@ def test_normalized_identifiers(spark):
     # Made-up identifiers: padded, lower case, decomposed accents, NULL.
     values = ["ab1234567", " AB1234567 ", "éx", "éX", "　ab　", None]
     df = spark.createDataFrame([(v,) for v in values], "iden_no string")
-    got = dict((r.iden_no, r.norm) for r in with_normalized_identifier(df, "iden_no", "norm").collect())
+    got = dict((r.iden_no, r.norm) for r in df.withColumn("norm", normalized_text(F.col("iden_no"))).collect())
     assert set(got) == set(values)
     for v in values:
         want = None if v is None else unicodedata.normalize("NFC", v.strip()).upper()
