@@ -1,7 +1,7 @@
 """Command line: run a cycle, the trigger stream, or any report job.
 
-    python -m requeue cycle   --tables DIR --state DIR [--dead-letters DIR] [--run-clock ISO] [--run-id ID] [--live]
-    python -m requeue stream  --tables DIR --state DIR --checkpoint DIR [--dead-letters DIR] [--live]
+    python -m requeue cycle   --tables DIR --state DIR [--dead-letters DIR] [--run-clock ISO] [--run-id ID] [--live] [--client MODULE:NAME]
+    python -m requeue stream  --tables DIR --state DIR --checkpoint DIR [--dead-letters DIR] [--live] [--client MODULE:NAME]
     python -m requeue report  NAME --tables DIR --out DIR [--run-clock ISO]
 
 ``cycle`` runs one durable cycle on the newest committed queue under
@@ -9,7 +9,8 @@
 ``stream`` runs one cycle per accepted trigger found in the trigger log.
 With ``--live`` both first take the requests of ``request_arrivals`` that were
 delivered by the run's clock into the queue, each once; the stream's cycles then
-also see only the profiles created by then. ``report`` runs a job of :mod:`requeue.plans.jobs` and writes its rows as
+also see only the profiles created by then. ``--client`` names a function without
+arguments that opens a broker client; each cycle then delivers its messages through it. ``report`` runs a job of :mod:`requeue.plans.jobs` and writes its rows as
 Parquet to ``--out``. Submit with ``spark-submit -m requeue`` or run under a
 local Python with PySpark installed; ``spark.checkpoint.dir`` should name a
 folder shared by the executors.
@@ -18,6 +19,7 @@ folder shared by the executors.
 from __future__ import annotations
 
 import argparse
+import importlib
 import inspect
 import json
 from datetime import datetime, timezone
@@ -40,6 +42,11 @@ def _clock(text: str | None) -> datetime:
     return value if value.tzinfo else value.replace(tzinfo=timezone.utc)
 
 
+def _client_factory(name: str):
+    module, _, function = name.partition(":")
+    return getattr(importlib.import_module(module), function)
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="requeue")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -56,6 +63,8 @@ def main(argv=None) -> None:
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--dead-letters", help="location of the dead-letter table")
     stream.add_argument("--live", action="store_true", help="take in delivered requests before each cycle")
+    for command in (cycle, stream):
+        command.add_argument("--client", type=_client_factory, help="MODULE:NAME of a function that opens a broker client")
     report = sub.add_parser("report", help="run a report job and write its rows")
     report.add_argument("name")
     report.add_argument("--tables", required=True)
@@ -74,13 +83,19 @@ def main(argv=None) -> None:
             RequestIntake(store, tables.requests()).take_in(delivered, f"intake-{run_id}")
         latest = store.snapshots.latest()
         queue = tables.requests() if latest is None else store.snapshots.read(latest)
-        result = run_cycle(spark, queue, tables.profiles(), store, run_id, now)
+        result = run_cycle(spark, queue, tables.profiles(), store, run_id, now, client_factory=args.client)
         print(json.dumps({"snapshot": result.snapshot.path, "skipped": result.skipped, **result.report}))
     elif args.command == "stream":
         store = CycleStore(spark, args.state, dead_letter_location=args.dead_letters)
         arrivals = tables.arrivals() if args.live else None
         cycles = TriggeredCycles(
-            spark, tables.requests(), tables.profiles(), store, arrivals=arrivals, dated_profiles=args.live
+            spark,
+            tables.requests(),
+            tables.profiles(),
+            store,
+            arrivals=arrivals,
+            dated_profiles=args.live,
+            client_factory=args.client,
         )
         cycles.start(tables.path(TRIGGER_TABLE), args.checkpoint).awaitTermination()
         latest = store.snapshots.latest()

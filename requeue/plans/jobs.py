@@ -23,6 +23,7 @@ from requeue.functions.timetext import local_iso_text
 from requeue.operators import dead_letters as dl
 from requeue.operators import events, intake, people, quality, reconcile, retry, retry_limits, sketches, triggers
 from requeue.plans import cycle, invariants
+from requeue.plans.expiry import expire_runs
 from requeue.plans.intake import RequestIntake
 from requeue.plans.runner import CycleStore, add_months, run_cycle, run_cycles, run_id_for
 from requeue.schemas import DEAD_LETTER_SCHEMA, QUEUE_COLUMNS
@@ -690,6 +691,34 @@ def caught_up_queue(
     return store.snapshots.read_latest()
 
 
+def cycles_after_expiry(
+    spark: SparkSession,
+    tables_dir: str,
+    cycles: int = 6,
+    keep: int = 2,
+    first_clock: datetime = DEFAULT_RUN_CLOCK,
+    settings: CycleSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Per caught-up cycle, the queue rows and messages that are still stored after all but
+    the newest ``keep`` have expired; NULL for those removed."""
+    store = _store_with_copied_dead_letters(spark, tables_dir, "expiry")
+    t = TableSet(spark, tables_dir)
+    results = run_cycles(spark, t.requests(), t.profiles(), store, first_clock, cycles, settings)
+    expire_runs(store, results, keep)
+    rows = []
+    for number, result in enumerate(results, start=1):
+        snap = store.snapshots.find(result.run_id)
+        sent = store.outbox.committed_path(result.run_id)
+        rows.append(
+            (
+                number,
+                None if snap is None else store.snapshots.read(snap).count(),
+                None if sent is None else store.outbox.read_run(result.run_id).count(),
+            )
+        )
+    return spark.createDataFrame(rows, "cycle bigint, queue_rows bigint, messages bigint")
+
+
 def drained_cycles(
     spark: SparkSession,
     tables_dir: str,

@@ -11,7 +11,7 @@ Order of effects for one run id:
    changed in between.
 2. The messages go to the outbox under the run id (skipped when the run's
    outbox is already committed). With a broker client factory, the committed outbox is then
-   offered to the broker once and the per-message outcomes are stored.
+   offered to the broker in portions, and the per-message outcomes of each are stored.
 3. When there are exhausted rows, the dead-letter table is created if missing,
    the new dead letters are staged under the run's folder (a durable copy, so
    the anti-join is never re-evaluated after the append), then appended once;
@@ -31,7 +31,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -45,7 +45,8 @@ from requeue.operators.retry import ROUTE
 from requeue.schemas import DEAD_LETTER_COLUMNS, DEAD_LETTER_SCHEMA, QUEUE_SCHEMA
 from requeue.settings import DEFAULT_SETTINGS, KEY, CycleSettings
 from requeue.sources.dead_letter_table import DeadLetterTable
-from requeue.sources.outbox import Outbox, publish
+from requeue.sources.deliveries import DeliveryLog
+from requeue.sources.outbox import Outbox
 from requeue.sources.snapshots import QueueSnapshots, Snapshot, check_run_id
 from requeue.sources.storage import (
     committed_attempt,
@@ -90,6 +91,16 @@ class CycleStore:
     def run_dir(self, run_id: str) -> str:
         return f"{self.root}/runs/{check_run_id(run_id)}"
 
+    def deliveries(self, run_id: str) -> DeliveryLog:
+        return DeliveryLog(self.spark, f"{self.run_dir(run_id)}/outcomes")
+
+    def expiry_marker(self, run_id: str) -> str:
+        return f"{self.run_dir(run_id)}/EXPIRED"
+
+    def finished(self, run_id: str) -> bool:
+        """Whether the run is complete, its snapshot kept or expired."""
+        return self.snapshots.find(run_id) is not None or exists(self.spark, self.expiry_marker(run_id))
+
     def report(self, run_id: str) -> dict | None:
         path = f"{self.run_dir(run_id)}/report.json"
         if not exists(self.spark, path):
@@ -100,11 +111,10 @@ class CycleStore:
 @dataclass
 class CycleResult:
     run_id: str
-    snapshot: Snapshot
+    snapshot: Snapshot | None  # None when a skipped run's snapshot has expired.
     report: dict
     skipped: bool = False
     messages_path: str | None = None
-    extra: dict = field(default_factory=dict)
 
 
 # Copies of one identical row emitted per task when a resumed append has to
@@ -167,22 +177,6 @@ def _next_run_seq(store: CycleStore) -> int:
     return 1
 
 
-def _deliver_outbox(spark: SparkSession, store: CycleStore, run_id: str, client_factory) -> int:
-    """Offer the run's committed outbox to a broker once and keep the
-    per-message outcomes under the run; returns the number of failed sends.
-    A rerun finds the stored outcomes and sends nothing again."""
-    base = f"{store.run_dir(run_id)}/outcomes"
-    done = committed_attempt(spark, base)
-    if done is None:
-        failed = Observation(f"delivery-{run_id}-{uuid.uuid4().hex[:8]}")
-        outcomes = publish(store.outbox.read_run(run_id), client_factory)
-        done, _ = write_once(
-            spark, outcomes.observe(failed, F.count(F.when(~F.col("ok"), 1)).alias("n")), base
-        )
-        return int(failed.get["n"])
-    return spark.read.parquet(done).where(~F.col("ok")).count()
-
-
 def _stage_frame(
     spark: SparkSession, store: CycleStore, run_id: str, frame: DataFrame, settings: CycleSettings
 ) -> tuple[str, bool, dict]:
@@ -219,9 +213,8 @@ def run_cycle(
     """
     check_run_id(run_id)
     snapshots = store.snapshots
-    committed = snapshots.find(run_id)
-    if committed is not None:
-        return CycleResult(run_id, committed, store.report(run_id) or {}, skipped=True)
+    if store.finished(run_id):
+        return CycleResult(run_id, snapshots.find(run_id), store.report(run_id) or {}, skipped=True)
 
     frame_path, frame_written, counts = _stage_frame(
         spark, store, run_id, cycle_frame(requests, profiles, now, settings), settings
@@ -231,7 +224,7 @@ def run_cycle(
 
     publish_failed = 0
     if client_factory is not None:
-        publish_failed = _deliver_outbox(spark, store, run_id, client_factory)
+        publish_failed = store.deliveries(run_id).deliver(store.outbox.read_run(run_id), client_factory)
 
     run_dir = store.run_dir(run_id)
     table = store.dead_letters
@@ -305,6 +298,7 @@ def run_cycles(
     cycles: int | None,
     settings: CycleSettings = DEFAULT_SETTINGS,
     until_quiet: bool = False,
+    client_factory=None,
 ) -> list[CycleResult]:
     """Monthly cycles back to back, each on the queue the one before committed.
 
@@ -318,7 +312,7 @@ def run_cycles(
         now = add_months(first_clock, i)
         latest = store.snapshots.latest()
         queue = initial_requests if (i == 0 and latest is None) else store.snapshots.read(latest)
-        result = run_cycle(spark, queue, profiles, store, run_id_for(now), now, settings)
+        result = run_cycle(spark, queue, profiles, store, run_id_for(now), now, settings, client_factory)
         results.append(result)
         i += 1
         sent = result.report.get("published", 0) + result.report.get("publish_failed", 0)

@@ -213,8 +213,7 @@ def test_cycle_delivers_through_a_client_once(spark, sf0001, tmp_path):
     assert refused > 0
     assert result.report["publish_failed"] == refused
     assert result.report["published"] == messages.count() - refused
-    outcomes = spark.read.parquet(f"{store.run_dir('deliver-1')}/outcomes/attempt=1")
-    assert outcomes.count() == messages.count()
+    assert store.deliveries("deliver-1").outcomes(1).count() == messages.count()
 
 
 def test_dead_letter_table_created_once_and_registered(spark, sf0001, tmp_path):
