@@ -15,7 +15,8 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     number of rounds is logarithmic in the longest path. Edges and the per-node
     minima are checkpointed in every round, so lineage stays short, a lost executor costs one round at
     most, and adaptive execution can split the join on a node with very many
-    neighbours. Edges with a NULL end are ignored; no edges give no rows.
+    neighbours. Joins sort: broadcast tables of finished rounds would pile up in the driver.
+    Edges with a NULL end are ignored; no edges give no rows.
     """
     links = _tidy(edges.select(F.col(a).alias("u"), F.col(b).alias("v")))
     links, seen = _store(links)
@@ -24,10 +25,10 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
         least = both.groupBy("u").agg(F.min("v").alias("m"))
         least = least.select("u", F.least("u", "m").alias("m")).checkpoint()
         large = _tidy(
-            both.join(least, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+            both.join(least.hint("merge"), "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
         ).checkpoint()
         least = large.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
-        small = large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        small = large.join(least.hint("merge"), "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         links, now = _store(_tidy(small.unionByName(least.select("u", F.col("m").alias("v")))))
         if now == seen:
             break

@@ -140,8 +140,7 @@ def document_quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def drop_rejected(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that the rules reject. ``docs`` must be a
-    stored table, so that a second scan numbers its rows alike."""
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    kept = judge_documents(numbered, id_column="_row").where("kept").select("_row")
-    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)
+    """``docs`` without the documents that the rules reject, by their unique ``doc_id``;
+    rows without one stay."""
+    rejected = judge_documents(docs).where("not kept").select("doc_id")
+    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)

@@ -110,9 +110,7 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near copies (five-word
-    shingles, similarity 0.8 or more): the first in storage order. Documents
-    without words all stay. ``docs`` must be a stored table, so that a second
-    scan numbers its rows alike."""
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    dropped = near_duplicates(numbered, id_column="_row").where(~F.col("kept")).select(F.col("id").alias("_row"))
-    return numbered.join(dropped, "_row", "left_anti").select(*docs.columns)
+    shingles, similarity 0.8 or more): that of the lowest ``doc_id``, which must be
+    unique. Documents without words or without an id all stay."""
+    dropped = near_duplicates(docs).where(~F.col("kept")).select(F.col("id").alias("doc_id"))
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)

@@ -50,7 +50,9 @@ def test_items(items: DataFrame, id_column: str = "item_id") -> DataFrame:
 def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """``(term, id, pos)``: every place of the given terms in whole texts, in any
     letter case. ``docs`` has ``id`` and ``text``."""
-    return docs.select("id", F.posexplode(_words(F.lower("text"))).alias("pos", "term")).join(terms, "term", "left_semi")
+    words = docs.select("id", F.posexplode(_words(F.col("text"))).alias("pos", "word"))
+    # Some letters' lower case depends on their neighbours, so it is taken word by word, as for the terms.
+    return words.select("id", "pos", F.lower("word").alias("term")).join(terms, "term", "left_semi")
 
 
 def rarest_terms(items: DataFrame, frequencies: DataFrame, window: int) -> DataFrame:
@@ -162,10 +164,10 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without those that hold ten consecutive words of an item. An item of fewer
     words proves nothing inside a longer text, so it only drops documents that consist of
-    it. ``docs`` must be a stored table, so that a second scan numbers its rows alike."""
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    source = numbered.select(F.col("_row").alias("id"), "text")
+    it. Documents are told apart by their unique ``doc_id``; rows without one stay."""
+    source = docs.select(F.col("doc_id").alias("id"), "text")
     exact, _ = phrase_hits(source, test_items(items), 10)
-    longest = exact.groupBy(F.col("id").alias("_row")).agg(F.max("length").alias("_run"))
-    clean = F.col("_run").isNull() | ((F.col("_run") < 10) & (F.col("_run") != _count_words(F.col("text"))))
-    return numbered.join(longest, "_row", "left").where(clean).select(*docs.columns)
+    longest = exact.groupBy("id").agg(F.max("length").alias("run"))
+    sizes = source.select("id", _count_words(F.col("text")).alias("n_words"))
+    dirty = sizes.join(longest, "id").where("run >= 10 or run = n_words").select(F.col("id").alias("doc_id"))
+    return docs.join(dirty, "doc_id", "left_anti").select(*docs.columns)

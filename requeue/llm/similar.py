@@ -6,7 +6,8 @@ compares its most central member with the rest. Members of buckets that still ho
 several components then meet again by their rarest tokens: alike sets must share one
 among those. Members outside the largest component of such a token become centres in
 turn until each token's holders are compared or connected, so no link is lost, and
-sets that only have a common passage are never compared.
+sets that only have a common passage are never compared. Joins in these rounds sort:
+broadcast tables of finished rounds would pile up in the driver.
 """
 
 from __future__ import annotations
@@ -95,10 +96,10 @@ def _ranked_buckets(classes: DataFrame) -> DataFrame:
     the most equal copies."""
     buckets = classes.select(F.col("rep").alias("id"), F.explode("bands").alias("key"))
     sizes = buckets.groupBy("key").agg(F.count("*").alias("size")).where("size > 1").checkpoint()
-    members = buckets.join(sizes, "key").checkpoint()
+    members = buckets.join(sizes.hint("merge"), "key").checkpoint()
     weights = members.groupBy("id").agg(F.sum("size").alias("weight"))
-    weights = weights.join(classes.select(F.col("rep").alias("id"), "members"), "id")
-    return members.join(weights, "id").select(
+    weights = weights.join(classes.select(F.col("rep").alias("id"), "members").hint("merge"), "id")
+    return members.join(weights.hint("merge"), "id").select(
         "key", "id", F.col("id").alias("component"), F.struct("weight", "members", "id").alias("rank")
     ).checkpoint()
 
@@ -109,13 +110,15 @@ def _rare_token_buckets(members: DataFrame, sets: DataFrame, percent: int) -> Da
     one of the first ``100 - percent`` hundredths and one more is common, too."""
     held = sets.select("id", F.size("tokens").alias("n"), F.explode("tokens").alias("key"))
     counts = held.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
-    listed = held.join(counts, "key").groupBy("id", "n").agg(
+    listed = held.join(counts.hint("merge"), "key").groupBy("id", "n").agg(
         F.array_sort(F.collect_list(F.struct("holders", "key"))).alias("shared")
     )
     # Tokens without another holder come first in the order.
     first = F.expr(f"n * {100 - percent} div 100") + 1 - (F.col("n") - F.size("shared"))
     rare = listed.select("id", F.explode(F.slice("shared", 1, F.greatest(first, F.lit(0)).cast("int"))).alias("x"))
-    return members.join(rare.select("id", F.col("x.key").alias("key")), "id").select("key", "id", "component", "rank")
+    return members.join(rare.select("id", F.col("x.key").alias("key")).hint("merge"), "id").select(
+        "key", "id", "component", "rank"
+    )
 
 
 def _next_pairs(buckets: DataFrame, centres: int) -> tuple[DataFrame, DataFrame]:
@@ -124,7 +127,7 @@ def _next_pairs(buckets: DataFrame, centres: int) -> tuple[DataFrame, DataFrame]
     slot = F.pmod(F.xxhash64("id"), F.lit(centres)).alias("slot")
     sizes = buckets.groupBy("key", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("most")).where("most.n > 1")
-    outside = buckets.join(largest, "key", "left").where("most is null or component != most.component")
+    outside = buckets.join(largest.hint("merge"), "key", "left").where("most is null or component != most.component")
     chosen = (
         outside.groupBy("key", slot)
         .agg(F.max(F.struct("rank", "component")).alias("top"))
@@ -132,7 +135,7 @@ def _next_pairs(buckets: DataFrame, centres: int) -> tuple[DataFrame, DataFrame]
         .checkpoint()
     )
     pairs = (
-        buckets.join(chosen, "key")
+        buckets.join(chosen.hint("merge"), "key")
         .where("component != centre_component")
         .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"), "id", "centre")
         .groupBy("a", "b")
@@ -140,7 +143,7 @@ def _next_pairs(buckets: DataFrame, centres: int) -> tuple[DataFrame, DataFrame]
         .select("pair.id", "pair.centre")
         .checkpoint()
     )
-    left = buckets.join(chosen.select("key", F.col("centre").alias("id")), ["key", "id"], "left_anti")
+    left = buckets.join(chosen.select("key", F.col("centre").alias("id")).hint("merge"), ["key", "id"], "left_anti")
     return pairs, left
 
 
@@ -148,12 +151,12 @@ def _open_buckets(buckets: DataFrame, found: DataFrame) -> DataFrame:
     """The buckets that hold members of several components of ``found``."""
     named = (
         buckets.drop("component")
-        .join(found.withColumnRenamed("node", "id"), "id", "left")
+        .join(found.withColumnRenamed("node", "id").hint("merge"), "id", "left")
         .select("key", "id", F.coalesce("component", "id").alias("component"), "rank")
         .checkpoint()
     )
     mixed = named.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
-    return named.join(mixed.select("key"), "key", "left_semi").checkpoint()
+    return named.join(mixed.select("key").hint("merge"), "key", "left_semi").checkpoint()
 
 
 def _ends(pairs: DataFrame) -> DataFrame:
@@ -165,13 +168,13 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     pairs go before any tokens move."""
     sizes = sets.select("id", F.size("tokens").alias("n"))
     near = (
-        pairs.join(sizes, "id")
-        .join(sizes.select(F.col("id").alias("centre"), F.col("n").alias("m")), "centre")
+        pairs.join(sizes.hint("merge"), "id")
+        .join(sizes.select(F.col("id").alias("centre"), F.col("n").alias("m")).hint("merge"), "centre")
         .where(_alike(F.least("n", "m"), F.greatest("n", "m"), percent))
         .select("id", "centre")
     )
-    both = near.join(sets, "id").join(
-        sets.select(F.col("id").alias("centre"), F.col("tokens").alias("centre_tokens")), "centre"
+    both = near.join(sets.hint("merge"), "id").join(
+        sets.select(F.col("id").alias("centre"), F.col("tokens").alias("centre_tokens")).hint("merge"), "centre"
     )
     common = F.size(F.array_intersect("tokens", "centre_tokens"))
     union = F.size("tokens") + F.size("centre_tokens") - common
