@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from requeue.schemas import DEAD_LETTER_COLUMNS, DEAD_LETTER_SCHEMA
 from requeue.sources.storage import exists
