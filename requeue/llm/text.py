@@ -58,13 +58,17 @@ def word_hashes(text: str | None, fold_case: bool = True) -> np.ndarray:
     if not text:
         return np.empty(0, np.uint64)
     raw = text.encode("utf-8", "surrogatepass")
-    data = np.frombuffer(raw.lower() if fold_case else raw, np.uint8)
+    return hashed_words(np.frombuffer(raw.lower() if fold_case else raw, np.uint8))[0]
+
+
+def hashed_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end of each word in an array of bytes."""
     starts, ends = word_bounds(data)
     if not len(starts):
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), starts, ends
     power, inverse = _power_tables(len(data))
     sums = np.add.reduceat(_BYTE[data] * power[: len(data)], starts)
-    return mix(sums * inverse[starts] + (ends - starts).astype(np.uint64) * _GOLDEN)
+    return mix(sums * inverse[starts] + (ends - starts).astype(np.uint64) * _GOLDEN), starts, ends
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
