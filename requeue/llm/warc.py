@@ -26,10 +26,12 @@ SCHEMA = (
     " block string, record binary"
 )
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>", re.I | re.S)
+_HIDDEN = re.compile(r"<!--|<(script|style|noscript|template|head)\b", re.I)
+_END = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "noscript", "template", "head", "title")}
+_END["comment"] = re.compile("-->")
 _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|nav|footer|header|blockquote)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[!/?a-zA-Z][^>]*>")
-_TITLE = re.compile(r"<title[^>]*>(.*?)</title\s*>", re.I | re.S)
+_TITLE = re.compile(r"<title[^>]*>", re.I)
 _CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.I)
 
@@ -88,9 +90,34 @@ def codings(header: str | None) -> list[str]:
     return [name.strip().lower() for name in reversed((header or "").split(","))]
 
 
+def _visible(page: str) -> str:
+    """The page with a space for each comment and hidden element. What is never closed
+    stays; its end is looked for only once, so the time grows with the page's length."""
+    parts, kept, at, unclosed = [], 0, 0, set()
+    while start := _HIDDEN.search(page, at):
+        name, at = (start[1] or "comment").lower(), start.end()
+        end = None if name in unclosed else _END[name].search(page, at)
+        if end:
+            parts.append(page[kept : start.start()])
+            kept = at = end.end()
+        else:
+            unclosed.add(name)
+    return " ".join([*parts, page[kept:]])
+
+
+def title_of(page: str) -> str | None:
+    """The text of the first title element."""
+    start = _TITLE.search(page, 0, page.rfind(">") + 1)
+    end = start and _END["title"].search(page, start.end())
+    return html.unescape(page[start.end() : end.start()]).strip() if end else None
+
+
 def plain_text(page: str) -> str:
     """Visible text of a page, one line per block element."""
-    bare = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page))))
+    seen = _visible(page)
+    # No tag ends after the last ">".
+    last = seen.rfind(">") + 1
+    bare = html.unescape(_TAG.sub("", _BREAK.sub("\n", seen[:last])) + seen[last:])
     return "\n".join(line for line in (" ".join(part.split()) for part in bare.split("\n")) if line)
 
 
@@ -130,8 +157,7 @@ def derivatives(data: bytes | None) -> Iterator[tuple]:
         page = body.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
         page = body.decode("utf-8", "replace")
-    title = _TITLE.search(page)
-    about = {"http-status": status, "title": html.unescape(title[1]).strip() if title else None, "http-headers": http}
+    about = {"http-status": status, "title": title_of(page), "http-headers": http}
     for kind, content_type, text in (
         ("metadata", "application/json", json.dumps(about, ensure_ascii=False, sort_keys=True)),
         ("conversion", "text/plain; charset=utf-8", plain_text(page)),
