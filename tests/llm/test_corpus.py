@@ -39,6 +39,16 @@ def test_components_match_a_walk(spark):
     assert found == {**dict.fromkeys(range(21), 0), **dict.fromkeys(range(100, 130), 100)}
 
 
+def test_component_rounds_keep_the_planned_size_small(spark, capsys):
+    """The planner's size estimate fills the driver's memory if every round multiplies it."""
+    edges = spark.createDataFrame([(i * 37 % 80, (i + 1) * 37 % 80) for i in range(79)], "a long, b long")
+    found = connected_components(edges)
+    assert {r.component for r in found.collect()} == {0}
+    found.explain("cost")
+    sizes = re.findall(r"sizeInBytes=([\d.,E+]+) (\w+)", capsys.readouterr().out)
+    assert sizes and {unit for _, unit in sizes} <= {"B", "KiB", "MiB"}
+
+
 def test_near_duplicates_match_all_pairs(docs, none):
     rows = {r.doc_id: (r.text or "").lower().split() for r in docs.collect()}
     sets = {i: {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set() for i, w in rows.items()}
