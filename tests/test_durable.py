@@ -6,13 +6,13 @@ from datetime import timezone
 
 from pyspark.sql import functions as F
 
-from requeue.plans import jobs
+from requeue.plans import cycle, jobs
 from requeue.plans.cycle import cycle_frame, dead_letter_batch
-from requeue.plans.runner import CycleStore, run_cycle
+from requeue.plans.runner import CycleStore, add_months, run_cycle, run_cycles
 from requeue.settings import DEFAULT_RUN_CLOCK
 from requeue.sources.outbox import publish
 from requeue.sources.snapshots import QueueSnapshots
-from requeue.sources.storage import write_once
+from requeue.sources.storage import touch, write_once
 from requeue.sources.tables import TableSet
 from requeue.streaming import jobs as stream_jobs
 from requeue.streaming.triggered import TriggeredCycles, trigger_run_id
@@ -309,3 +309,22 @@ def test_invariants_report_broken_laws(spark, sf0001):
     assert laws["dead_letters_appended_only"] == (lost_groups == 0, lost_groups)
     assert laws["row_count_kept"] == (True, 0)
     assert reverted == 3 and lost_groups > 0
+
+
+def test_later_cycles_keep_the_matches(spark, sf0001, tmp_path, monkeypatch):
+    """Profiles are joined in the first cycle only; a resumed cycle keeps its matches, too."""
+    t, joins, match = TableSet(spark, sf0001), [], cycle.flag_resolving
+    monkeypatch.setattr(cycle, "flag_resolving", lambda *a: joins.append(1) or match(*a))
+    chained = CycleStore(spark, str(tmp_path / "chained"))
+    results = run_cycles(spark, t.requests(), t.profiles(), chained, DEFAULT_RUN_CLOCK, 3)
+    assert len(joins) == 1
+    single, queue = CycleStore(spark, str(tmp_path / "single")), t.requests()
+    for k, done in enumerate(results[:2]):
+        now = add_months(DEFAULT_RUN_CLOCK, k)
+        result = run_cycle(spark, queue, t.profiles(), single, done.run_id, now)
+        queue = single.snapshots.read(result.snapshot)
+        assert result.report == done.report
+        assert _rows(queue) == _rows(chained.snapshots.read(done.snapshot))
+    touch(spark, f"{single.run_dir('again')}/MATCHED_QUEUE", result.snapshot.path)
+    resumed = run_cycle(spark, queue, t.profiles().limit(0), single, "again", add_months(DEFAULT_RUN_CLOCK, 2))
+    assert _rows(single.snapshots.read(resumed.snapshot)) == _rows(chained.snapshots.read_latest())
