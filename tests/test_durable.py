@@ -54,6 +54,7 @@ def test_outbox_written_once(spark, sf0001, tmp_path):
     assert written and path.endswith("attempt=2")
     assert outbox.write(messages, "r1") == (path, False)
     assert _rows(outbox.read_run("r1")) == _rows(messages.select("event_id", "payload", "value"))
+    assert spark.read.parquet(path).columns == ["event_id", "payload"]
 
 
 def test_resumed_run_appends_each_key_once(spark, sf0001, tmp_path):
