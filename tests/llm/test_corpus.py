@@ -45,8 +45,8 @@ def test_component_rounds_keep_the_planned_size_small(spark, capsys):
     found = connected_components(edges)
     assert {r.component for r in found.collect()} == {0}
     found.explain("cost")
-    sizes = re.findall(r"sizeInBytes=([\d.,E+]+) (\w+)", capsys.readouterr().out)
-    assert sizes and {unit for _, unit in sizes} <= {"B", "KiB", "MiB"}
+    sizes = re.findall(r"sizeInBytes=([^ ]+ \w+)", capsys.readouterr().out)
+    assert sizes and all(re.fullmatch(r"[\d.]+ ([KM]i)?B", size) for size in sizes), sizes
 
 
 def test_near_duplicates_match_all_pairs(docs, none):
