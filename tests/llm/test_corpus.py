@@ -74,6 +74,27 @@ def test_copies_that_miss_their_centre_still_meet(spark):
     assert dict(found.collect()) == {0: 0, 3: 0, 4: 0, 1: 1, 2: 1, 5: 5}
 
 
+def test_near_copies_that_are_not_alike_are_not_compared_pair_by_pair(spark, monkeypatch):
+    """A template with many edits of its own in each copy; only two copies are alike."""
+    shared = list(range(100))
+    sets = {k: [shared[(7 * k + j) % 100] for j in range(88)] + list(range(1000 * k, 1000 * k + 12)) for k in range(1, 61)}
+    sets[61] = sets[60][:-4] + list(range(61_000, 61_004))
+    sets[62] = shared
+    signed = spark.createDataFrame([(k, k, k, [7]) for k in sets], "id long, d1 long, d2 long, bands array<long>").checkpoint()
+    tokens = spark.createDataFrame(list(sets.items()), "id long, tokens array<long>")
+    compared, links = [], similar._links
+
+    def counted(pairs, *rest):
+        pairs = pairs.checkpoint()
+        compared.append(pairs.count())
+        return links(pairs, *rest)
+
+    monkeypatch.setattr(similar, "_links", counted)
+    found = similar.components_of_similar(signed, lambda ids: similar.rows_of(tokens, ids, "id"), 85)
+    assert {r.id: r.component for r in found.collect()} == {k: min(k, 60) if k != 62 else 62 for k in sets}
+    assert sum(compared) <= 2 * len(sets), compared
+
+
 def test_paragraph_repeats_name_the_first_document(docs, none):
     found = {(r.doc_id, r.first_id): r.n_words for r in repeats.repeated_passages(docs).collect()}
     assert found[4, 3] >= 30 and found[1, 0] >= 100
