@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from requeue.llm import host_rules, language, licenses, minmax, packing, passages, phrases, repeats, shards, similar, warc
 from requeue.llm.components import connected_components
@@ -95,6 +96,14 @@ def test_near_copies_that_are_not_alike_are_not_compared_pair_by_pair(spark, mon
     assert sum(compared) <= 2 * len(sets), compared
 
 
+def test_a_wide_broadcast_is_bounded_by_its_values(spark, monkeypatch, capsys):
+    monkeypatch.setattr(similar, "BROADCAST_VALUES", 10)
+    rows = spark.createDataFrame([(k, [k] * 5) for k in range(4)], "id long, held array<long>")
+    for values, kind in ((None, "BroadcastHashJoin"), (F.size("held"), "SortMergeJoin")):
+        spark.range(9).join(similar.bounded(rows, values), "id").explain()
+        assert kind in capsys.readouterr().out
+
+
 def test_paragraph_repeats_name_the_first_document(docs, none):
     found = {(r.doc_id, r.first_id): r.n_words for r in repeats.repeated_passages(docs).collect()}
     assert found[4, 3] >= 30 and found[1, 0] >= 100
