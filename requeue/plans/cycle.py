@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from requeue.operators.dead_letters import dead_letter_rows, drop_recorded
+from requeue.operators.history import EXHAUSTED_BEFORE, numbered_matches
 from requeue.operators.reconcile import RESOLVES, apply_resolution, flag_resolving
 from requeue.operators.retry import (
     EXHAUSTED,
@@ -60,6 +61,11 @@ def cycle_frame(
     return resolved.withColumn(ROUTE, route)
 
 
+def matched_rows(requests: DataFrame, profiles: DataFrame, settings: CycleSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The queue matched with ``profiles``, as rows from which the queue after any number of cycles follows."""
+    return numbered_matches(flag_resolving(requests, profiles, settings))
+
+
 def new_queue(frame: DataFrame, now: datetime, settings: CycleSettings = DEFAULT_SETTINGS, *more: str) -> DataFrame:
     """The queue a cycle commits: attempts counted, the queue's 14 columns and ``more`` of the frame's."""
     return count_attempt(frame, now, settings).select(*QUEUE_COLUMNS, *more)
@@ -149,11 +155,24 @@ def report_frame(spark, counts: dict) -> DataFrame:
     return spark.createDataFrame(rows, "outcome string, n bigint")
 
 
+def unrecorded_keys(frame: DataFrame) -> Column:
+    """How many exhausted rows have a whole key that no earlier cycle on the same matches recorded."""
+    new = (F.col(ROUTE) == F.lit(EXHAUSTED)) & F.col("iden_no").isNotNull() & F.col("event_id").isNotNull()
+    return F.count(F.when(new & ~F.col(EXHAUSTED_BEFORE) if EXHAUSTED_BEFORE in frame.columns else new, 1))
+
+
 def dead_letter_batch(
     frame: DataFrame,
-    dead_letters: DataFrame,
+    dead_letters: DataFrame | None,
     now: datetime,
     settings: CycleSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """This cycle's new dead letters: exhausted rows not stored yet."""
-    return drop_recorded(dead_letter_rows(frame.where(F.col(ROUTE) == F.lit(EXHAUSTED)), now, settings), dead_letters)
+    """This cycle's new dead letters: exhausted rows not stored yet. What an earlier cycle
+    recorded is left out before the join, by the frame's ``exhausted_before`` if it has one;
+    records with a NULL in their key equal none and are stored again. Without
+    :func:`unrecorded_keys` only these are left, and ``dead_letters`` may be None."""
+    exhausted = frame.where(F.col(ROUTE) == F.lit(EXHAUSTED))
+    if EXHAUSTED_BEFORE in frame.columns:
+        exhausted = exhausted.where(~F.col(EXHAUSTED_BEFORE) | F.col("iden_no").isNull() | F.col("event_id").isNull())
+    rows = dead_letter_rows(exhausted, now, settings)
+    return rows if dead_letters is None else drop_recorded(rows, dead_letters)

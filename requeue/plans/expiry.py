@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from requeue.plans.runner import CycleResult, CycleStore
 from requeue.sources.storage import exists, list_children, remove_written, touch
 
 
-def expire_runs(store: CycleStore, results: Iterable[CycleResult], keep: int = 2) -> list[str]:
+def expire_runs(store: CycleStore, results: Collection[CycleResult], keep: int = 2) -> list[str]:
     """Remove the queue snapshots of the given cycles, with their outboxes and working
     files, except for the newest ``keep`` snapshots of the store; returns their run ids.
 
@@ -34,4 +34,11 @@ def expire_runs(store: CycleStore, results: Iterable[CycleResult], keep: int = 2
             if exists(spark, path):
                 remove_written(spark, path)
         removed.append(result.run_id)
+    # Matched rows stay for as long as a snapshot names them.
+    kept = [store.snapshots.matched(snap.path) for snap in store.snapshots.committed()]
+    named = {path for queue in kept if queue is not None for path in queue.paths}
+    for result in results:
+        rows = store.rows_dir(result.run_id)
+        if not result.skipped and exists(spark, rows) and not any(path.startswith(f"{rows}/") for path in named):
+            remove_written(spark, rows)
     return removed

@@ -2,16 +2,12 @@
 
 Order of effects for one run id:
 
-1. The resolved frame (the queue after resolution, with each row's route) is
-   staged once under the run's folder. The cycle's one shuffle join runs
-   only here, and the report's counts are observed during this write. Every
-   later step reads the stage with its own filters and columns pushed into
-   the scan, so the join is never re-evaluated, and a resumed run finishes
-   with exactly the resolution its first attempt used, even if profiles
-   changed in between. Snapshots keep each row's ``resolves`` flag beside the
-   queue's columns. A cycle that follows another with the same profiles takes
-   the flags from there: it needs no join and no stage, only a marker that
-   names the snapshot for a resumed run.
+1. The queue's rows are matched with the profiles and stored once, under ``rows/``. The
+   cycle's one shuffle join runs only here. Every later step reads these rows with its
+   own filters and columns, so the join is never re-evaluated, and a resumed run finishes
+   with exactly the matches its first attempt used, even if profiles changed in between.
+   A cycle that follows another on the same matches stores no rows, only a marker that
+   names the snapshot it starts from, for a resumed run.
 2. The messages go to the outbox under the run id (skipped when the run's
    outbox is already committed). With a broker client factory, the committed outbox is then
    offered to the broker in portions, and the per-message outcomes of each are stored.
@@ -19,10 +15,10 @@ Order of effects for one run id:
    the new dead letters are staged under the run's folder (a durable copy, so
    the anti-join is never re-evaluated after the append), then appended once;
    a marker records the append.
-4. The report is stored, then the new queue is written as the next snapshot.
-   That write is the commit point: a run id with a committed snapshot is
-   skipped entirely when run again. A frame stage written by this call is
-   then removed; the queue it holds is now the snapshot.
+4. The report is stored, then the new queue is committed as the next snapshot: the
+   matched rows and the clocks of the cycles they have been through (see
+   :mod:`requeue.operators.history`). That is the commit point: a run id with a
+   committed snapshot is skipped entirely when run again.
 
 A run stopped anywhere before step 4 is finished by running it again with the
 same run id: the outbox is not duplicated, and dead letters with non-NULL keys
@@ -34,6 +30,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -42,7 +39,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from requeue.operators.events import event_messages
-from requeue.plans.cycle import cycle_counts, cycle_frame, dead_letter_batch, new_queue
+from requeue.plans.cycle import cycle_counts, cycle_frame, dead_letter_batch, matched_rows, new_queue, unrecorded_keys
+from requeue.operators.history import dated_matches
 from requeue.operators.reconcile import RESOLVES
 from requeue.operators.retry import ROUTE
 from requeue.schemas import DEAD_LETTER_COLUMNS, DEAD_LETTER_SCHEMA, QUEUE_SCHEMA
@@ -50,26 +48,23 @@ from requeue.settings import DEFAULT_SETTINGS, KEY, CycleSettings
 from requeue.sources.dead_letter_table import DeadLetterTable
 from requeue.sources.deliveries import DeliveryLog
 from requeue.sources.outbox import Outbox
-from requeue.sources.snapshots import QueueSnapshots, Snapshot, check_run_id
+from requeue.sources.snapshots import MatchedQueue, QueueSnapshots, Snapshot, check_run_id
 from requeue.sources.storage import (
     committed_attempt,
     exists,
     read_text,
-    remove_written,
     touch,
     write_once,
 )
 
-# A cycle's snapshot as stored: the queue's columns, then ``resolves``.
-MATCHED_SCHEMA = T.StructType(list(QUEUE_SCHEMA.fields)).add(RESOLVES, T.BooleanType())
-# The staged resolved frame has ``route``, too.
-FRAME_SCHEMA = T.StructType(list(MATCHED_SCHEMA.fields)).add(ROUTE, T.StringType())
+# A resolved queue staged under a run's folder, as earlier versions left it when they stopped.
+FRAME_SCHEMA = T.StructType(list(QUEUE_SCHEMA.fields)).add(RESOLVES, T.BooleanType()).add(ROUTE, T.StringType())
 
 
 @dataclass(frozen=True)
 class CycleStore:
     """Where one queue's durable state lives, all under ``root``:
-    ``queue/`` snapshots, ``outbox/``, ``dead_letters/`` and ``runs/``."""
+    ``queue/`` snapshots, the ``rows/`` they name, ``outbox/``, ``dead_letters/`` and ``runs/``."""
 
     spark: SparkSession
     root: str
@@ -92,6 +87,10 @@ class CycleStore:
     def run_dir(self, run_id: str) -> str:
         return f"{self.root}/runs/{check_run_id(run_id)}"
 
+    def rows_dir(self, run_id: str) -> str:
+        """Folder of the matched rows that a run stored; snapshots of later runs may name them."""
+        return f"{self.root}/rows/{check_run_id(run_id)}"
+
     def deliveries(self, run_id: str) -> DeliveryLog:
         return DeliveryLog(self.spark, f"{self.run_dir(run_id)}/outcomes")
 
@@ -116,6 +115,7 @@ class CycleResult:
     report: dict
     skipped: bool = False
     messages_path: str | None = None
+    goes_on: bool = False  # Whether the next cycle may take over the snapshot's matches.
 
 
 # Copies of one identical row emitted per task when a resumed append has to
@@ -178,35 +178,25 @@ def _next_run_seq(store: CycleStore) -> int:
     return 1
 
 
-def _stage_frame(
-    spark: SparkSession, store: CycleStore, run_id: str, frame: DataFrame, settings: CycleSettings
-) -> tuple[str, bool, dict]:
-    """Write the run's resolved frame once; returns (path, written_now, counts).
+def match_queue(
+    spark: SparkSession,
+    requests: DataFrame,
+    profiles: DataFrame,
+    store: CycleStore,
+    run_id: str,
+    settings: CycleSettings = DEFAULT_SETTINGS,
+    clocks: Sequence[datetime] | None = None,
+) -> tuple[MatchedQueue, bool]:
+    """Store the queue matched with ``profiles`` once per run id; returns it and whether it was written now."""
+    rows = dated_matches(requests, profiles, clocks, 1, settings) if clocks else matched_rows(requests, profiles, settings)
+    path, written = write_once(spark, rows, store.rows_dir(run_id))
+    return MatchedQueue((path,), settings=settings), written
+
 
-    The counts are observed while the frame is written, so they cost no extra
-    pass; a resumed run recounts them from the stage with a narrow scan.
-    """
-    base = f"{store.run_dir(run_id)}/frame"
-    seen = Observation(f"cycle-{run_id}-{uuid.uuid4().hex[:8]}")
-    path, written = write_once(spark, frame.observe(seen, *cycle_counts(frame, settings)), base)
-    if written:
-        return path, True, dict(seen.get)
-    staged = spark.read.schema(FRAME_SCHEMA).parquet(path)
-    return path, False, staged.agg(*cycle_counts(staged, settings)).first().asDict()
-
-
-def _matched_queue(spark: SparkSession, store: CycleStore, run_id: str, matched: Snapshot | None) -> DataFrame | None:
-    """The queue with its ``resolves`` flags from the snapshot that the run's first
-    attempt used, else from ``matched``; None when the run has to match profiles itself."""
+def _stopped_run(spark: SparkSession, store: CycleStore, run_id: str) -> MatchedQueue | None:
+    """The matched queue that the run's first attempt took over from a snapshot, if any."""
     marker = f"{store.run_dir(run_id)}/MATCHED_QUEUE"
-    if exists(spark, marker):
-        path = read_text(spark, marker)
-    elif matched is None or committed_attempt(spark, f"{store.run_dir(run_id)}/frame") is not None:
-        return None
-    else:
-        path = matched.path
-        touch(spark, marker, path)
-    return spark.read.schema(MATCHED_SCHEMA).parquet(path)
+    return store.snapshots.matched(read_text(spark, marker)) if exists(spark, marker) else None
 
 
 def run_cycle(
@@ -219,6 +209,7 @@ def run_cycle(
     settings: CycleSettings = DEFAULT_SETTINGS,
     client_factory=None,
     matched: Snapshot | None = None,
+    clocks: Sequence[datetime] | None = None,
 ) -> CycleResult:
     """Run (or finish, or skip) one cycle for ``run_id`` at run clock ``now``.
 
@@ -226,26 +217,36 @@ def run_cycle(
     committed outbox is also delivered to a broker, once per run id, and
     failed sends are reported as ``publish_failed``; the attempt counts
     either way. Without it the outbox is the sink. ``matched`` is the snapshot that
-    ``requests`` come from, if a cycle with the same ``profiles`` wrote it.
+    ``requests`` come from, if it has their matches with the same ``profiles``. With ``clocks``,
+    those of this cycle and of all that will go on with its matches, a profile exists from its
+    ``created_at`` on; without, all profiles do.
     """
     check_run_id(run_id)
     snapshots = store.snapshots
     if store.finished(run_id):
         return CycleResult(run_id, snapshots.find(run_id), store.report(run_id) or {}, skipped=True)
 
-    queue, frame_written = _matched_queue(spark, store, run_id, matched), False
-    if queue is None:
-        frame_path, frame_written, counts = _stage_frame(
-            spark, store, run_id, cycle_frame(requests, profiles, now, settings), settings
-        )
-        frame = spark.read.schema(FRAME_SCHEMA).parquet(frame_path)
+    staged, resumed = committed_attempt(spark, f"{store.run_dir(run_id)}/frame"), False
+    if staged is not None:
+        queue, frame = None, spark.read.schema(FRAME_SCHEMA).parquet(staged)
     else:
-        frame = cycle_frame(queue, profiles, now, settings)
-        counts = frame.agg(*cycle_counts(frame, settings)).first().asDict()
-    messages_path, _ = store.outbox.write(event_messages(frame, now, settings), run_id)
+        queue = _stopped_run(spark, store, run_id)
+        resumed = queue is not None
+        if queue is None and matched is not None and committed_attempt(spark, store.rows_dir(run_id)) is None:
+            queue = snapshots.matched(matched.path)
+            touch(spark, f"{store.run_dir(run_id)}/MATCHED_QUEUE", matched.path)
+        if queue is None:
+            queue, written = match_queue(spark, requests, profiles, store, run_id, settings, clocks)
+            resumed = not written
+        frame = cycle_frame(queue.read(spark), profiles, now, settings)
+    counts = frame.agg(*cycle_counts(frame, settings), unrecorded_keys(frame).alias("new_keys")).first().asDict()
+    messages = event_messages(frame, now, settings)
+    if not counts["published"]:
+        messages = spark.createDataFrame([], messages.schema)  # An empty outbox needs no pass over the queue.
+    messages_path, _ = store.outbox.write(messages, run_id)
 
     publish_failed = 0
-    if client_factory is not None:
+    if client_factory is not None and counts["published"]:
         publish_failed = store.deliveries(run_id).deliver(store.outbox.read_run(run_id), client_factory)
 
     run_dir = store.run_dir(run_id)
@@ -259,7 +260,7 @@ def run_cycle(
         fresh = stage_path is None
         if fresh:
             staged_count = Observation(f"dead-letters-{run_id}-{uuid.uuid4().hex[:8]}")
-            batch = dead_letter_batch(frame, table.read_or_empty(), now, settings)
+            batch = dead_letter_batch(frame, table.read_or_empty() if counts["new_keys"] else None, now, settings)
             stage_path, _ = write_once(
                 spark, batch.observe(staged_count, F.count(F.lit(1)).alias("n")), stage_base
             )
@@ -287,10 +288,10 @@ def run_cycle(
         "run_seq": _next_run_seq(store),
     }
     touch(spark, f"{run_dir}/report.json", json.dumps(report))
-    snapshot = snapshots.commit(new_queue(frame, now, settings, RESOLVES), run_id)
-    if frame_written:
-        remove_written(spark, frame_path)
-    return CycleResult(run_id, snapshot, report, messages_path=messages_path)
+    done = new_queue(frame, now, settings) if queue is None else queue.after(now)
+    snapshot = snapshots.commit(done, run_id)
+    # A resumed run's matches may have been made for other cycles than those that follow now.
+    return CycleResult(run_id, snapshot, report, messages_path=messages_path, goes_on=queue is not None and not resumed)
 
 
 def run_id_for(now: datetime, prefix: str = "cycle") -> str:
@@ -336,7 +337,7 @@ def run_cycles(
         latest = store.snapshots.latest()
         queue = initial_requests if (i == 0 and latest is None) else store.snapshots.read(latest)
         result = run_cycle(spark, queue, profiles, store, run_id_for(now), now, settings, client_factory, matched)
-        matched = None if result.skipped else result.snapshot
+        matched = result.snapshot if result.goes_on else None
         results.append(result)
         i += 1
         sent = result.report.get("published", 0) + result.report.get("publish_failed", 0)

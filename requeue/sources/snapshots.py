@@ -7,20 +7,31 @@ to a fresh folder ``<seq>-<run_id>`` under the store's root. Spark writes the
 without it is a run that never finished; readers take the highest-numbered
 folder that has the marker. The input is never touched, and a run id that is
 already committed is not written again. One writer per store is assumed.
-Files may hold more columns than the queue's; readers leave those out.
+
+A snapshot holds the queue's rows, or names stored rows that were matched with profiles
+and the clocks of the cycles that they have been through since (:class:`MatchedQueue`).
+Its readers work the queue out from both, so cycles that follow each other don't each write all of it.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from requeue.operators.history import ENTERS, FOUND, queue_after
+from requeue.schemas import QUEUE_COLUMNS, QUEUE_SCHEMA
+from requeue.settings import DEFAULT_SETTINGS, CycleSettings
+from requeue.sources.storage import exists, list_children, read_text, touch
 
-from requeue.schemas import QUEUE_SCHEMA
-from requeue.sources.storage import exists, list_children
+MATCHED_SCHEMA = T.StructType(list(QUEUE_SCHEMA.fields)).add(ENTERS, T.IntegerType()).add(FOUND, T.IntegerType())
 
 _NAME = re.compile(r"^(\d{8})-(.+)$")
+_MATCHED = "_matched.json"
 _SAFE_RUN_ID = re.compile(r"^[A-Za-z0-9_.:+-]+$")
 
 
@@ -38,6 +49,43 @@ class Snapshot:
     path: str
 
 
+@dataclass(frozen=True)
+class MatchedQueue:
+    """Stored rows matched with profiles, and the clocks of the cycles they have been through."""
+
+    paths: tuple[str, ...]
+    clocks: tuple[datetime, ...] = ()
+    settings: CycleSettings = DEFAULT_SETTINGS
+
+    def after(self, now: datetime) -> MatchedQueue:
+        """The queue after one more cycle."""
+        return replace(self, clocks=(*self.clocks, now.astimezone(timezone.utc)))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The queue's rows with what the next cycle needs, see :func:`~requeue.operators.history.queue_after`."""
+        return queue_after(spark.read.schema(MATCHED_SCHEMA).parquet(*self.paths), self.clocks, self.settings)
+
+    def to_json(self) -> str:
+        s = self.settings
+        return json.dumps(
+            {
+                "paths": self.paths,
+                "clocks": [c.isoformat() for c in self.clocks],
+                "max_retries": s.max_retries,
+                "pending_status": s.pending_status,
+                "success_status": s.success_status,
+                "resolve_shift": s.resolve_shift / timedelta(microseconds=1),
+            }
+        )
+
+    @staticmethod
+    def from_json(text: str) -> MatchedQueue:
+        d = json.loads(text)
+        paths, clocks = tuple(d.pop("paths")), tuple(map(datetime.fromisoformat, d.pop("clocks")))
+        d["resolve_shift"] = timedelta(microseconds=d["resolve_shift"])
+        return MatchedQueue(paths, clocks, replace(DEFAULT_SETTINGS, **d))
+
+
 @dataclass(frozen=True)
 class QueueSnapshots:
     """The snapshots of one queue under ``root``."""
@@ -81,7 +129,7 @@ class QueueSnapshots:
         entries = self._entries()
         return entries[-1].seq + 1 if entries else 1
 
-    def commit(self, queue: DataFrame, run_id: str) -> Snapshot:
+    def commit(self, queue: DataFrame | MatchedQueue, run_id: str) -> Snapshot:
         """Write ``queue`` as a new snapshot, unless ``run_id`` is committed."""
         check_run_id(run_id)
         done = self.find(run_id)
@@ -89,10 +137,22 @@ class QueueSnapshots:
             return done
         seq = self.next_seq()
         path = f"{self.root}/{seq:08d}-{run_id}"
-        queue.write.mode("errorifexists").parquet(path)
+        if isinstance(queue, MatchedQueue):
+            touch(self.spark, f"{path}/{_MATCHED}", queue.to_json())
+            touch(self.spark, f"{path}/_SUCCESS")
+        else:
+            queue.write.mode("errorifexists").parquet(path)
         return Snapshot(seq, run_id, path)
 
+    def matched(self, path: str) -> MatchedQueue | None:
+        """What the snapshot at ``path`` names, or None when it holds rows itself."""
+        file = f"{path}/{_MATCHED}"
+        return MatchedQueue.from_json(read_text(self.spark, file)) if exists(self.spark, file) else None
+
     def read(self, snap: Snapshot) -> DataFrame:
+        matched = self.matched(snap.path)
+        if matched is not None:
+            return matched.read(self.spark).select(*QUEUE_COLUMNS)
         return self.spark.read.schema(QUEUE_SCHEMA).parquet(snap.path)
 
     def read_latest(self) -> DataFrame:
