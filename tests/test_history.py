@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
+from requeue.plans.intake import RequestIntake
 from requeue.plans.runner import CycleStore, add_months, run_cycles
 from requeue.schemas import ARRIVAL_SCHEMA, PROFILE_SCHEMA, QUEUE_SCHEMA, TRIGGER_SCHEMA
 from requeue.settings import DEFAULT_RUN_CLOCK
@@ -61,3 +62,16 @@ def test_live_cycles_at_once_equal_cycles_one_by_one(spark, tmp_path):
         found.append((spark_rows(store.snapshots.read_latest()), spark_rows(store.dead_letters.read()), reports))
     assert found[0] == found[1]
     assert sum(found[0][0][1].values()) == _requests(spark).count() + 4
+
+
+def test_intakes_of_one_batch_store_the_queue_once(spark, tmp_path):
+    clocks = [add_months(START, k) for k in range(3)]
+    triggers = spark.createDataFrame([(k, at, '{"event_name":"COMPAREGRADE"}') for k, at in enumerate(clocks)], TRIGGER_SCHEMA)
+    # Made-up deliveries, one before each cycle.
+    arrivals = spark.createDataFrame([(k, at, f"n{k}", "z", *[None] * 8, True) for k, at in enumerate(clocks)], ARRIVAL_SCHEMA)
+    store = CycleStore(spark, str(tmp_path))
+    TriggeredCycles(spark, _requests(spark), _profiles(spark), store, arrivals=arrivals, dated_profiles=True).run_batch(triggers, 0)
+    assert len(list(tmp_path.glob("rows/*"))) == 1
+    n = _requests(spark).count()
+    assert [store.snapshots.read(s).count() for s in store.snapshots.committed()] == [n + 1, n + 1, n + 2, n + 2, n + 3, n + 3]
+    assert RequestIntake(store, _requests(spark)).taken().count() == 3
