@@ -89,9 +89,10 @@ def drop_recorded(rows: DataFrame, dead_letters: DataFrame) -> DataFrame:
     stored = (
         dead_letters.where(F.col("iden_no").isNotNull() & F.col("event_id").isNotNull())
         .select(F.col("iden_no").alias("_dl_iden_no"), F.col("event_id").alias("_dl_event_id"))
-        .distinct()
-        # Generated, not a literal, so it stays a join key (see below).
+        # Generated, not a literal, so it stays a join key (see below). Keys made distinct
+        # with it are where the join needs them, so they move once.
         .withColumn("_dl_spread", F.explode(F.array(F.lit(0))))
+        .distinct()
     )
     # Rows with a NULL key part never match, but hashing would send all rows
     # sharing the non-NULL part (or all with both parts NULL) to one task; a

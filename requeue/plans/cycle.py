@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from requeue.operators.dead_letters import dead_letter_rows, drop_recorded
-from requeue.operators.history import EXHAUSTED_BEFORE, numbered_matches
+from requeue.operators.history import ALIKE, EXHAUSTED_BEFORE, numbered_matches
 from requeue.operators.reconcile import RESOLVES, apply_resolution, flag_resolving
 from requeue.operators.retry import (
     EXHAUSTED,
@@ -71,16 +71,22 @@ def new_queue(frame: DataFrame, now: datetime, settings: CycleSettings = DEFAULT
     return count_attempt(frame, now, settings).select(*QUEUE_COLUMNS, *more)
 
 
+def _rows_where(frame: DataFrame, condition: Column) -> Column:
+    """How many rows fulfil ``condition``; a row with an ``alike`` column counts as that many."""
+    return F.coalesce(F.sum(F.when(condition, F.col(ALIKE) if ALIKE in frame.columns else F.lit(1))), F.lit(0))
+
+
 def cycle_counts(frame: DataFrame, settings: CycleSettings = DEFAULT_SETTINGS) -> list:
     """Aggregate expressions for the report, evaluated in one pass."""
     route = F.col(ROUTE)
-    return [
-        F.count(F.when(F.col(RESOLVES), 1)).alias("resolved"),
-        F.count(F.when(is_due(settings), 1)).alias("due"),
-        F.count(F.when(route.isin(MODE_CREATE, MODE_FORCE), 1)).alias("published"),
-        F.count(F.when(route == F.lit(MODE_REJECTED), 1)).alias("rejected"),
-        F.count(F.when(route == F.lit(EXHAUSTED), 1)).alias("exhausted"),
-    ]
+    conditions = {
+        "resolved": F.col(RESOLVES),
+        "due": is_due(settings),
+        "published": route.isin(MODE_CREATE, MODE_FORCE),
+        "rejected": route == F.lit(MODE_REJECTED),
+        "exhausted": route == F.lit(EXHAUSTED),
+    }
+    return [_rows_where(frame, condition).alias(name) for name, condition in conditions.items()]
 
 
 def request_transitions(
@@ -158,7 +164,7 @@ def report_frame(spark, counts: dict) -> DataFrame:
 def unrecorded_keys(frame: DataFrame) -> Column:
     """How many exhausted rows have a whole key that no earlier cycle on the same matches recorded."""
     new = (F.col(ROUTE) == F.lit(EXHAUSTED)) & F.col("iden_no").isNotNull() & F.col("event_id").isNotNull()
-    return F.count(F.when(new & ~F.col(EXHAUSTED_BEFORE) if EXHAUSTED_BEFORE in frame.columns else new, 1))
+    return _rows_where(frame, new & ~F.col(EXHAUSTED_BEFORE) if EXHAUSTED_BEFORE in frame.columns else new)
 
 
 def dead_letter_batch(

@@ -41,4 +41,5 @@ def expire_runs(store: CycleStore, results: Collection[CycleResult], keep: int =
         rows = store.rows_dir(result.run_id)
         if not result.skipped and exists(spark, rows) and not any(path.startswith(f"{rows}/") for path in named):
             remove_written(spark, rows)
+            remove_written(spark, f"{store.root}/extracts/{result.run_id}")
     return removed

@@ -40,7 +40,7 @@ from pyspark.sql import types as T
 
 from requeue.operators.events import event_messages
 from requeue.plans.cycle import cycle_counts, cycle_frame, dead_letter_batch, matched_rows, new_queue, unrecorded_keys
-from requeue.operators.history import dated_matches
+from requeue.operators.history import ALIKE, dated_matches, rows_alike
 from requeue.operators.reconcile import RESOLVES
 from requeue.operators.retry import ROUTE
 from requeue.schemas import DEAD_LETTER_COLUMNS, DEAD_LETTER_SCHEMA, QUEUE_SCHEMA
@@ -48,7 +48,7 @@ from requeue.settings import DEFAULT_SETTINGS, KEY, CycleSettings
 from requeue.sources.dead_letter_table import DeadLetterTable
 from requeue.sources.deliveries import DeliveryLog
 from requeue.sources.outbox import Outbox
-from requeue.sources.snapshots import MatchedQueue, QueueSnapshots, Snapshot, check_run_id
+from requeue.sources.snapshots import MATCHED_SCHEMA, MatchedQueue, QueueSnapshots, Snapshot, check_run_id
 from requeue.sources.storage import (
     committed_attempt,
     exists,
@@ -60,11 +60,13 @@ from requeue.sources.storage import (
 # A resolved queue staged under a run's folder, as earlier versions left it when they stopped.
 FRAME_SCHEMA = T.StructType(list(QUEUE_SCHEMA.fields)).add(RESOLVES, T.BooleanType()).add(ROUTE, T.StringType())
 
+KIND_SCHEMA = T.StructType(list(MATCHED_SCHEMA.fields)).add(ALIKE, T.LongType())
+
 
 @dataclass(frozen=True)
 class CycleStore:
-    """Where one queue's durable state lives, all under ``root``:
-    ``queue/`` snapshots, the ``rows/`` they name, ``outbox/``, ``dead_letters/`` and ``runs/``."""
+    """Where one queue's durable state lives, all under ``root``: ``queue/`` snapshots, the ``rows/``
+    they name with small ``extracts/`` of them, ``outbox/``, ``dead_letters/`` and ``runs/``."""
 
     spark: SparkSession
     root: str
@@ -91,6 +93,11 @@ class CycleStore:
         """Folder of the matched rows that a run stored; snapshots of later runs may name them."""
         return f"{self.root}/rows/{check_run_id(run_id)}"
 
+    def extracts_dir(self, queue: MatchedQueue) -> str:
+        """Folder of the small tables drawn from a queue's matched rows, which its cycles read instead."""
+        rows = queue.paths[-1].removeprefix(f"{self.root}/rows/")
+        return f"{self.root}/extracts/{rows}/{len(queue.paths)}"
+
     def deliveries(self, run_id: str) -> DeliveryLog:
         return DeliveryLog(self.spark, f"{self.run_dir(run_id)}/outcomes")
 
@@ -193,6 +200,19 @@ def match_queue(
     return MatchedQueue((path,), settings=settings), written
 
 
+def _kinds(spark: SparkSession, store: CycleStore, queue: MatchedQueue) -> DataFrame:
+    """The queue's state as one row for each kind of rows that are alike; all its rows are read once, not in every cycle."""
+    path, _ = write_once(spark, rows_alike(queue.rows(spark)), f"{store.extracts_dir(queue)}/kinds")
+    return queue.state_of(spark.read.schema(KIND_SCHEMA).parquet(path), ALIKE)
+
+
+def _keyless(spark: SparkSession, store: CycleStore, queue: MatchedQueue) -> DataFrame:
+    """The queue's rows with a NULL in their key, which are recorded again in every cycle after their last attempt."""
+    rows = queue.rows(spark).where("iden_no is null or event_id is null")
+    path, _ = write_once(spark, rows, f"{store.extracts_dir(queue)}/keyless")
+    return queue.state_of(spark.read.schema(MATCHED_SCHEMA).parquet(path))
+
+
 def _stopped_run(spark: SparkSession, store: CycleStore, run_id: str) -> MatchedQueue | None:
     """The matched queue that the run's first attempt took over from a snapshot, if any."""
     marker = f"{store.run_dir(run_id)}/MATCHED_QUEUE"
@@ -239,7 +259,8 @@ def run_cycle(
             queue, written = match_queue(spark, requests, profiles, store, run_id, settings, clocks)
             resumed = not written
         frame = cycle_frame(queue.read(spark), profiles, now, settings)
-    counts = frame.agg(*cycle_counts(frame, settings), unrecorded_keys(frame).alias("new_keys")).first().asDict()
+    counted = frame if queue is None else cycle_frame(_kinds(spark, store, queue), profiles, now, settings)
+    counts = counted.agg(*cycle_counts(counted, settings), unrecorded_keys(counted).alias("new_keys")).first().asDict()
     messages = event_messages(frame, now, settings)
     if not counts["published"]:
         messages = spark.createDataFrame([], messages.schema)  # An empty outbox needs no pass over the queue.
@@ -260,7 +281,11 @@ def run_cycle(
         fresh = stage_path is None
         if fresh:
             staged_count = Observation(f"dead-letters-{run_id}-{uuid.uuid4().hex[:8]}")
-            batch = dead_letter_batch(frame, table.read_or_empty() if counts["new_keys"] else None, now, settings)
+            if counts["new_keys"]:
+                batch = dead_letter_batch(frame, table.read_or_empty(), now, settings)
+            else:
+                keyless = frame if queue is None else cycle_frame(_keyless(spark, store, queue), profiles, now, settings)
+                batch = dead_letter_batch(keyless, None, now, settings)
             stage_path, _ = write_once(
                 spark, batch.observe(staged_count, F.count(F.lit(1)).alias("n")), stage_base
             )

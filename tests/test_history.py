@@ -6,10 +6,12 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
+from requeue.operators.history import ALIKE, dated_matches, queue_after, rows_alike
+from requeue.plans.cycle import cycle_counts, cycle_frame, unrecorded_keys
 from requeue.plans.intake import RequestIntake
 from requeue.plans.runner import CycleStore, add_months, run_cycles
 from requeue.schemas import ARRIVAL_SCHEMA, PROFILE_SCHEMA, QUEUE_SCHEMA, TRIGGER_SCHEMA
-from requeue.settings import DEFAULT_RUN_CLOCK
+from requeue.settings import DEFAULT_RUN_CLOCK, DEFAULT_SETTINGS
 from requeue.streaming.triggered import TriggeredCycles
 from tests.conftest import spark_rows
 
@@ -64,6 +66,22 @@ def test_live_cycles_at_once_equal_cycles_one_by_one(spark, tmp_path):
     assert sum(found[0][0][1].values()) == _requests(spark).count() + 4
 
 
+def test_counts_of_a_cycle_follow_from_kinds_of_rows(spark):
+    clocks = [add_months(START, k) for k in range(8)]
+    requests = _requests(spark).unionByName(_requests(spark))
+    rows = dated_matches(requests, _profiles(spark), clocks).cache()
+    kinds = rows_alike(rows).cache()
+    assert kinds.agg(F.sum(ALIKE)).first()[0] == requests.count() > kinds.count()
+
+    def counts(queue, now):
+        frame = cycle_frame(queue, _profiles(spark), now)
+        return frame.agg(*cycle_counts(frame), unrecorded_keys(frame)).first()
+
+    whole = kinds.withColumns({c: F.lit(None) for c in rows.columns if c not in kinds.columns})
+    for n in (0, 2, 6):
+        assert counts(queue_after(whole, clocks[:n], DEFAULT_SETTINGS, ALIKE), clocks[n]) == counts(queue_after(rows, clocks[:n]), clocks[n])
+
+
 def test_intakes_of_one_batch_store_the_queue_once(spark, tmp_path):
     clocks = [add_months(START, k) for k in range(3)]
     triggers = spark.createDataFrame([(k, at, '{"event_name":"COMPAREGRADE"}') for k, at in enumerate(clocks)], TRIGGER_SCHEMA)
