@@ -4,6 +4,7 @@ import gzip
 import os
 import re
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from requeue.llm import host_rules, language, licenses, minmax, packing, passages, phrases, repeats, shards, similar, warc
 from requeue.llm.components import connected_components
+from requeue.sources.storage import shared_work_dir
 
 # Made-up prose: numbered words, so that every text is distinct unless copied on purpose.
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string"
@@ -237,3 +239,18 @@ def test_encoded_bodies_give_their_text():
     for headers, body in ((chunked, plain_chunks), (zipped, packed), (chunked + zipped, chunks), (chunked + zipped, page)):
         _, conversion = warc.derivatives(head + headers + b"\r\n" + body)
         assert conversion[9] == "made up for this test"
+
+
+def test_values_of_unshared_paragraphs_leave_the_disk(spark):
+    # Made-up texts without a common passage.
+    words = "array_join(transform(sequence(1, 400), w -> concat('w', id, 'x', w)), ' ')"
+    docs = spark.range(200).selectExpr("id as doc_id", f"{words} as text")
+    folder = Path(re.sub("^file:/*", "/", shared_work_dir(spark)))
+
+    def stored():
+        return sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+
+    before = stored()
+    assert repeats.repeated_passages(docs).count() == 0
+    # 80,000 words make over 4,000 paragraphs with three values of 8 bytes each.
+    assert stored() - before < 4000 * 24
